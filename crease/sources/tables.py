@@ -6,6 +6,7 @@ A dataset may be a single file or a folder of part files; both read the same way
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,19 +49,24 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
     It is the folder named by ``spark.checkpoint.dir`` (or set with
-    ``SparkContext.setCheckpointDir``).  Every executor must be able to reach it, so a
-    machine-local temporary folder is never substituted: without the setting the job stops.
+    ``SparkContext.setCheckpointDir``).  Every executor must reach it, so on a cluster a
+    machine-local temporary folder is never substituted: without the setting the job
+    stops.  Only in local mode, where driver and executors share one machine, is a fresh
+    local folder taken when nothing is set.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors "
-            "(for example an HDFS or object-store path) before running jobs that write tables"
-        )
-    return found.rstrip("/")
+    found = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
+    if found:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(found)
+        return found.rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="crease-checkpoints-"))
+        return sc.getCheckpointDir().rstrip("/")
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set; point it at a folder shared by all executors "
+        "(for example an HDFS or object-store path) before running jobs that write tables"
+    )
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
