@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +36,40 @@ def canonicalize_values(
     m = broadcast_if_small(m)
     joined = df.join(m, df[col] == m["_alias"], "left")
     return joined.withColumn(out, F.coalesce(F.col("_canonical"), F.col(col))).drop("_alias", "_canonical")
+
+
+#: Shape of a stored lookup reply, as kept in the ``weather_responses`` table.
+REPLY_SCHEMA = "match_id long, fetched_at timestamp, http_status int, body string"
+
+
+def fetch_replies(requests: DataFrame, fetch: Callable, *, key: str = "match_id", args: tuple[str, ...] = ("latitude", "longitude", "request_epoch")) -> DataFrame:
+    """Call ``fetch(*args)`` once per request row on the executors and return its replies
+    in the stored-reply shape (``match_id, fetched_at, http_status, body``).
+
+    ``fetch`` returns ``(http_status, body)`` and must be idempotent: a retried task calls
+    it again.  A call that raises is recorded as status 599 with no body, so one failed
+    lookup never stops the run.  The replies are checkpointed to the shared folder at
+    once, so later steps never repeat the calls.  Concurrency is bounded by the number of
+    partitions of ``requests``.
+    """
+    import datetime as dt
+
+    import pandas as pd
+
+    def call(batches):
+        for batch in batches:
+            out = []
+            for row in batch.itertuples(index=False):
+                values = [getattr(row, a) for a in args]
+                values = [None if (isinstance(v, float) and v != v) else v for v in values]
+                try:
+                    status, body = fetch(*values)
+                except Exception:
+                    status, body = 599, None
+                out.append((getattr(row, key), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), int(status), body))
+            yield pd.DataFrame(out, columns=["match_id", "fetched_at", "http_status", "body"])
+
+    replies = requests.select(key, *args).mapInPandas(call, REPLY_SCHEMA)
+    from crease.sources.tables import cut_lineage
+
+    return cut_lineage(replies)

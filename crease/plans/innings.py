@@ -17,7 +17,7 @@ from crease.plans.common import (
     with_canonical_venue,
     with_match_date,
 )
-from crease.sources.tables import POSITION_COLUMNS
+from crease.sources.tables import POSITION_COLUMNS, cut_lineage
 
 #: Default gap, in days, for an innings with no earlier innings at its venue.
 NO_PREVIOUS_MATCH_DAYS = 365
@@ -63,7 +63,8 @@ def innings_with_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def venue_usage(innings: DataFrame, tiebreak: list[str]) -> DataFrame:
     """Add ``days_since_last`` and ``matches_this_season`` to innings rows carrying
-    ``venue``, ``season`` and ``match_date``.
+    ``venue``, ``season`` and ``match_date``.  The rows are read three times (rows,
+    per-day gaps, per-day counts), so pass a materialised input.
 
     Within a venue, rows are ordered by match day (undated last) and then ``tiebreak``.
     The features count innings, not matches, so a match's second innings has a gap of 0
@@ -81,7 +82,7 @@ def innings_venue_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     position in its file, then the innings number."""
     t = Tables(spark, data_dir)
     innings = with_match_date(innings_with_fixture(t, ["season", "date", "venue"], keep_position=True))
-    return venue_usage(innings, [*POSITION_COLUMNS, "inning"]).select(*USAGE_COLUMNS)
+    return venue_usage(cut_lineage(innings), [*POSITION_COLUMNS, "inning"]).select(*USAGE_COLUMNS)
 
 
 def canonical_venue_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ def canonical_venue_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     innings = innings_with_fixture(t, ["season", "date", "venue"])
     innings = with_match_date(with_canonical_venue(innings, t.venue_aliases))
-    return venue_usage(innings, ["id", "inning"]).select(*USAGE_COLUMNS)
+    return venue_usage(cut_lineage(innings), ["id", "inning"]).select(*USAGE_COLUMNS)
 
 
 def innings_ordered_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:

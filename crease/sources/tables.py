@@ -74,8 +74,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/crease/{job}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so that a lost executor only
-    recomputes from here, not from the raw inputs."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in a fresh folder of the shared checkpoint
+    area and continue from it, so later reads (and a lost executor) start from the stored
+    rows instead of recomputing them from the raw inputs."""
+    spark = df.sparkSession
+    path = f"{run_dir(spark, 'stages')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
