@@ -11,11 +11,13 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("deliveries", "fixtures", "stadiums", "venue_aliases", "weather_responses", "stadium_workbooks")
-PLANS = Path(__file__).resolve().parents[1] / "crease" / "plans"
+PACKAGE = Path(__file__).resolve().parents[1] / "crease"
 
 
 def reference_sql(name: str) -> str:
-    return (PLANS / f"{name}.sql").read_text()
+    """The reference SQL kept beside the job's code."""
+    (found,) = PACKAGE.glob(f"*/{name}.sql")
+    return found.read_text()
 
 
 def duckdb_rows(sql: str, data_dir: str) -> list[tuple]:
