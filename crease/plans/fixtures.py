@@ -68,7 +68,7 @@ def alias_map_check(spark: SparkSession, data_dir: str) -> DataFrame:
     m = t.venue_aliases.select("alias", "canonical")
     other = m.select(F.col("alias").alias("_o_alias"), F.col("canonical").alias("_o_canonical"))
     chained = (
-        m.join(F.broadcast(other), (m["canonical"] == other["_o_alias"]) & (other["_o_canonical"] != m["canonical"]), "left_semi")
+        m.join(broadcast_if_small(other), (m["canonical"] == other["_o_alias"]) & (other["_o_canonical"] != m["canonical"]), "left_semi")
         .select("alias", "canonical", F.lit("chained").alias("issue"))
     )
     names = broadcast_if_small(t.stadiums.select(F.col("stadium").alias("_stadium")).distinct())
