@@ -15,9 +15,15 @@ from pyspark.sql import functions as F
 from crease.functions.dates import parse_mixed_dates, utc_date
 from crease.operators.profiling import write_side_table
 from crease.operators.relational import broadcast_if_small
-from crease.plans.common import Tables, first_stored_fixtures, season_lookup
+from crease.plans.common import DELIVERY_COLUMNS, Tables, first_stored_fixtures, season_lookup, with_canonical_venue
+from crease.plans.innings import dedup_resent_balls
+from crease.sources.tables import POSITION_COLUMNS
 from crease.sources.tables import run_dir
 
+#: Scoring phases of a 20-over innings as (name, first over, last over): the powerplay,
+#: the middle overs and the death overs.
+PHASES = (("powerplay", 1, 6), ("middle", 7, 15), ("death", 16, 20))
+
 #: Relative-error parameter of the distinct-player sketch (2^14 registers, about 0.8%).
 PLAYER_SKETCH_LG_K = 14
 
@@ -185,3 +191,49 @@ def late_deliveries_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(delay).alias("max_delay_days"),
     )
     return report.where(F.col("late_balls") > 0)
+
+
+def _phase(over: Column) -> Column:
+    phase = F.lit(None).cast("string")
+    for name, first, last in reversed(PHASES):
+        phase = F.when(over.between(first, last), F.lit(name)).otherwise(phase)
+    return phase
+
+
+def phase_scoring_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs, legal balls, wickets and run rate per canonical ground, season and scoring
+    phase (powerplay, middle, death overs).
+
+    Only regulation balls count: innings 1 and 2, not flagged as a super over, over 1 to
+    20; resent balls are counted once.  Ground and season come from the match's
+    first-stored sheet; balls of matches without a sheet drop out.  The run rate is runs
+    per six legal balls, null without legal balls.  Balls are reduced to one row per
+    match and phase before meeting the sheets.
+    """
+    t = Tables(spark, data_dir)
+    balls = dedup_resent_balls(t.deliveries.select(*DELIVERY_COLUMNS))
+    regulation = F.col("inning").isin(1, 2) & ~F.coalesce(F.col("is_super_over"), F.lit(0)).eqNullSafe(F.lit(1))
+    legal = (_zero("wide_runs") == 0) & (_zero("noball_runs") == 0)
+    per_match = (
+        balls.where(regulation & F.col("over").between(1, 20))
+        .withColumn("phase", _phase(F.col("over")))
+        .groupBy("match_id", "phase")
+        .agg(
+            F.sum(_zero("total_runs")).alias("runs"),
+            F.count(F.lit(1)).alias("balls"),
+            F.count_if(legal).alias("legal_balls"),
+            F.count("player_dismissed").alias("wickets"),
+        )
+    )
+    sheets = first_stored_fixtures(t.fixtures_with_position.select("id", "season", "venue", *POSITION_COLUMNS))
+    sheets = with_canonical_venue(sheets, t.venue_aliases)
+    joined = per_match.join(sheets, per_match["match_id"] == sheets["id"], "inner")
+    out = joined.groupBy("venue", "season", "phase").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.sum("balls").alias("balls"),
+        F.sum("legal_balls").alias("legal_balls"),
+        F.sum("runs").cast("long").alias("runs"),
+        F.sum("wickets").alias("wickets"),
+    )
+    rate = F.when(F.col("legal_balls") > 0, F.col("runs") * 6 / F.col("legal_balls"))
+    return out.withColumn("run_rate", rate.cast("double"))
