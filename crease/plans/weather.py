@@ -123,3 +123,28 @@ def innings_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     w = weather_by_match(t.weather_responses).drop("fetched_at")
     j = innings.join(w, innings["id"] == w["match_id"], "left")
     return j.select("id", "inning", "inning_score", *METRIC_COLUMNS)
+
+
+#: Band widths for grouping match-day weather: degrees of temperature, points of humidity.
+TEMP_BAND_WIDTH = 5
+HUMIDITY_BAND_WIDTH = 10
+
+
+def _band(col: str, width: int):
+    return (F.floor(F.col(col) / F.lit(width)) * F.lit(width)).cast("int")
+
+
+def weather_band_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Innings count, mean and best score per band of match-day temperature (5 degrees,
+    lower edge) and humidity (10 points), over innings of matches with a sheet.  Innings
+    whose weather value is missing fall in a null band, so every innings is counted once:
+    shows whether the weather features carry signal for the score."""
+    rows = innings_weather_join(spark, data_dir)
+    return rows.groupBy(
+        _band("match_temp", TEMP_BAND_WIDTH).alias("temp_band"),
+        _band("match_humidity", HUMIDITY_BAND_WIDTH).alias("humidity_band"),
+    ).agg(
+        F.count(F.lit(1)).alias("innings"),
+        F.avg("inning_score").alias("mean_score"),
+        F.max("inning_score").cast("long").alias("max_score"),
+    )
