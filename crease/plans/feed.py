@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.dates import parse_mixed_dates, utc_date
 from crease.operators.profiling import write_side_table
-from crease.operators.relational import broadcast_if_small
+from crease.operators.relational import all_not_null, broadcast_if_small
 from crease.plans.common import DELIVERY_COLUMNS, Tables, first_stored_fixtures, season_lookup, with_canonical_venue
 from crease.plans.innings import dedup_resent_balls
 from crease.sources.tables import POSITION_COLUMNS
@@ -237,3 +237,20 @@ def phase_scoring_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rate = F.when(F.col("legal_balls") > 0, F.col("runs") * 6 / F.col("legal_balls"))
     return out.withColumn("run_rate", rate.cast("double"))
+
+
+def partnership_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs and balls per batting partnership and innings: the two batters at the crease
+    (striker and non-striker, either way round, named in code-point order), over the
+    feed with resent balls counted once.  Balls with a null match, innings or batter are
+    left out; null runs count as 0.  Grouped by match, innings and pair, so a long
+    match spreads over many groups."""
+    balls = dedup_resent_balls(Tables(spark, data_dir).deliveries.select(*DELIVERY_COLUMNS))
+    pair = [F.least("batsman", "non_striker").alias("batter_a"), F.greatest("batsman", "non_striker").alias("batter_b")]
+    keyed = balls.where(all_not_null(["match_id", "inning", "batsman", "non_striker"])).select(
+        "match_id", "inning", *pair, _zero("total_runs").alias("runs")
+    )
+    return keyed.groupBy("match_id", "inning", "batter_a", "batter_b").agg(
+        F.sum("runs").cast("long").alias("runs"),
+        F.count(F.lit(1)).alias("balls"),
+    )

@@ -49,3 +49,25 @@ def test_phase_scoring_counts_regulation_balls_once(spark, small_dir, tmp_path):
     assert (mid["matches"], mid["balls"], mid["runs"]) == (1, 1, 6)
     death = got[("Ground A", 2020, "death")]
     assert (death["balls"], death["legal_balls"], death["runs"], death["wickets"]) == (2, 2, 2, 0)
+
+
+def test_partnerships_pair_batters_either_way_round(spark, small_dir, tmp_path):
+    folder = str(tmp_path)
+    balls = [
+        _ball(1, 1, 1, 1, 4, batsman="B. Two", non_striker="A. One"),
+        _ball(1, 1, 1, 2, 1, batsman="A. One", non_striker="B. Two"),   # the same pair, swapped
+        _ball(1, 1, 1, 2, 1, batsman="A. One", non_striker="B. Two"),   # resent copy
+        _ball(1, 1, 1, 3, None, batsman="A. One", non_striker="B. Two"),
+        _ball(1, 1, 2, 1, 6, batsman="C. Three", non_striker="B. Two"),
+        _ball(1, 1, 2, 2, 2, batsman=None, non_striker="B. Two"),        # unknown batter: left out
+        _ball(1, 2, 1, 1, 3, batsman="A. One", non_striker="B. Two"),   # another innings
+    ]
+    _write(spark, folder, "deliveries", small_dir, balls)
+    from crease.plans.feed import partnership_runs
+
+    got = sorted(tuple(r) for r in partnership_runs(spark, folder).collect())
+    assert got == [
+        (1, 1, "A. One", "B. Two", 5, 3),
+        (1, 1, "B. Two", "C. Three", 6, 1),
+        (1, 2, "A. One", "B. Two", 3, 1),
+    ]
