@@ -177,6 +177,16 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     )
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text and any columns) with one row of each group of near duplicates.
+
+    Of rows alike in all of id and text, one stays; rows with a null id stay if nothing with
+    an id is similar to them."""
+    groups = near_duplicate_groups(docs.select("doc_id", "text"))
+    kept = groups.where("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))

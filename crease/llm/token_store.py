@@ -9,6 +9,7 @@ running counts gives at once, so no id needs the ones before it decoded.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from crease.sources.tables import read_table, run_dir
+
 #: A block is closed when it has this many ids; a longer document is a block of its own.
 BLOCK_IDS = 1 << 20
 #: Words a task remembers the ids of.
@@ -67,39 +70,66 @@ def read_ids(levels: list[Level], start: int, stop: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space and never looks across it.
+    """Encodes texts with a tokenizer, remembering the ids of each word.
 
-    Each distinct word is encoded once and remembered; new words of a text go through the
-    tokenizer together, with a mark between them.
+    This needs a tokenizer that marks the ends of words, drops white space and never looks
+    across it; any other encodes whole texts.  Most words are letters and then punctuation,
+    which the tokenizer separates, so their letters are encoded together and cut apart at
+    the ends of words.
     """
 
-    MARK = "\x01"
+    PUNCTUATION = b".,!?;:%#$&*"
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        (self.mark,) = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool) if suffix else None
+        if suffix:
+            self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+        if self.ends is None:
+            return self._ids(text).tobytes()
         words = text.split()
-        new = list(set(words) - self.known.keys())
+        new = [w for w in set(words) if w not in self.known]
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+            self.parts.clear()
+            new = list(set(words))
         if new:
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            marked = [w for w in new if self.MARK.encode() in w]
-            new = [w for w in new if self.MARK.encode() not in w]
-            ids = self._ids(f" {self.MARK} ".join(w.decode() for w in new))
-            ends = np.append(np.flatnonzero(ids == self.mark), len(ids))
-            starts = np.append(0, ends[:-1] + 1)
-            data = ids.tobytes()
-            self.known.update((w, data[4 * a : 4 * b]) for w, a, b in zip(new, starts.tolist(), ends.tolist(), strict=False))
-            self.known.update((w, self._ids(w.decode()).tobytes()) for w in marked)
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    def _learn(self, words: list[bytes]) -> None:
+        split, fresh = [], set()
+        for word in words:
+            letters = word.rstrip(self.PUNCTUATION)
+            if letters.isalpha() or letters.decode().isalpha():
+                split.append((word, letters))
+                if letters not in self.parts:
+                    fresh.add(letters)
+            else:
+                self.known[word] = self._ids(word).tobytes()
+        if fresh:
+            ids = self._ids(b" ".join(fresh))
+            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            data = ids.tobytes()
+            self.parts.update(zip(fresh, (data[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
+        for word, letters in split:
+            found = self.parts[letters]
+            if len(word) > len(letters):
+                rest = word[len(letters) :]
+                if rest not in self.parts:
+                    self.parts[rest] = self._ids(rest).tobytes()
+                found += self.parts[rest]
+            self.known[word] = found
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4")
 
 
 def write_tokens(
@@ -191,3 +221,19 @@ def token_at(spark: SparkSession, path: str, position: int) -> int | None:
         return None
     at = position - found["start"]
     return int(read_ids(_levels(found["levels"]), at, at + 1)[0])
+
+
+def stored_documents(
+    spark: SparkSession, docs: DataFrame, path: str, tokenizer_file: str | None = None, end_id: int = 2
+) -> DataFrame:
+    """Write ``docs`` to a store at ``path`` and tell from it where each document lies: ``doc_id``,
+    ``start``, ``n_tokens`` and ``ids_crc32``.  The tokenizer is ``word_bpe_49k.json`` of the
+    folder named by the environment variable TOKENIZER_DIR, unless another file is given."""
+    write_tokens(docs, path, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id)
+    tokens = read_tokens(spark, path)
+    return tokens.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ids of all stored documents and tell where each lies."""
+    return stored_documents(spark, read_table(spark, data_dir, "documents"), run_dir(spark, "tokens"))
