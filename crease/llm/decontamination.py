@@ -33,13 +33,12 @@ SCORE = 0.5
 BLOCK_CHARACTERS = 20_000_000
 
 _MATCH, _OTHER, _GAP = 2, -1, -1
-_WORDS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _MARKS = b".,;:!?\"'()[]"
 
 
 def words(text: str | None) -> list[bytes]:
-    """Words in lower case (A-Z) without punctuation."""
-    return (text or "").encode().translate(_WORDS, _MARKS).split()
+    """Words in lower case without punctuation."""
+    return (text or "").lower().encode().translate(None, _MARKS).split()
 
 
 def alignment(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:

@@ -7,8 +7,8 @@ there are, and the estimate concentrates.  Bands of coordinates give candidate p
 are confirmed on the full sets.
 
 Documents with the same set are one class and compared once.  In a band's bucket each class
-is paired with one centre and one neighbour, never with all others, so the pairs grow in
-proportion to the corpus.  Centre and neighbour differ from band to band; a pair at the
+is paired with the bucket's centre and with two more members, never with all others, so the
+pairs grow in proportion to the corpus.  The two differ from band to band; a pair at the
 threshold shares a bucket with probability 1 - (1 - 0.75 ** ROWS) ** BANDS = 0.999995.
 """
 
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.components import connected_components
@@ -120,20 +120,29 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, name: str) -> DataFrame:
 
 
 def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Pairs (a > b) of classes worth comparing and in how many bands they met."""
+    """Pairs (a > b) of classes worth comparing and in how many bands they met.
+
+    The centre of a bucket is the class that meets most others over all bands: where many
+    texts are edited copies of one, that is the one they are all closest to.
+    """
     following = F.concat(F.slice("buckets", 2, BANDS - 1), F.slice("buckets", 1, 1))
     rows = (
         sketches.where("n_shingles > 0")
+        .dropDuplicates(["class"])
         .select("class", F.explode(F.arrays_zip("buckets", following.alias("following"))).alias("bucket"))
-        .select("class", "bucket.*")
-        .distinct()
+        .select("class", F.col("bucket.buckets").alias("bucket"), "bucket.following")
     )
-    bucket = Window.partitionBy("buckets").orderBy("following", "class")
-    rows = rows.select(
-        F.col("class").alias("a"), F.first("class").over(bucket).alias("centre"), F.lag("class").over(bucket).alias("before")
+    several = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    rows = cut_lineage(rows.join(several, "bucket"), "shared_buckets")
+    company = rows.groupBy("class").agg(F.sum("n").alias("company"))
+    order = F.struct("following", "class")
+    chosen = rows.join(company, "class").groupBy("bucket").agg(
+        F.array_distinct(
+            F.array(F.max_by("class", F.struct("company", "class")), F.min_by("class", order), F.max_by("class", order))
+        ).alias("chosen")
     )
-    rows = rows.select("a", F.explode(F.array_distinct(F.array("centre", "before"))).alias("b")).where("a != b")
-    return rows.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).agg(F.count(F.lit(1)).alias("met"))
+    pairs = rows.join(chosen, "bucket").select(F.col("class").alias("a"), F.explode("chosen").alias("b")).where("a != b")
+    return pairs.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).agg(F.count(F.lit(1)).alias("met"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -26,7 +26,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.rolling import PrefixHash
@@ -198,24 +198,26 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """Where the texts of ``texts`` (row long, text binary) repeat: one record for each row
     with repeats, ``spans`` being an array of (start, stop) that may overlap."""
     texts = texts.where(F.octet_length("text") >= WINDOW)
-    group, same = Window.partitionBy("shared"), Window.partitionBy("shared", "context")
-    seeds = (
-        texts.mapInArrow(_seed_batches, _SEEDS)
-        .repartition("shared")
-        .withColumn("place", F.row_number().over(same.orderBy("row", "anchor")))
-        .withColumn("copies", F.count(F.lit(1)).over(same))
-        .withColumn("contexts", F.sum(F.when(F.col("place") == 1, 1)).over(group))
-        .where("copies > 1 or contexts > 1")
-    )
+    seeds = cut_lineage(texts.mapInArrow(_seed_batches, _SEEDS), "all_seeds")
+    several = seeds.groupBy("shared").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    seeds = seeds.join(several, "shared", "left_semi").withColumn("place", F.xxhash64("row", "anchor", "first"))
     seeds = cut_lineage(seeds, "seeds")
-    whole = seeds.where("copies > 1").selectExpr("row", "first as start", f"last + {WINDOW} as stop")
 
-    edges = seeds.where("contexts > 1 and place = 1").groupBy("row").agg(
-        F.collect_list(
+    # Counts are joined back rather than taken over windows, so a passage that very many
+    # documents hold is spread over tasks like any skewed join key.
+    contexts = seeds.groupBy("shared", "context").agg(F.count(F.lit(1)).alias("copies"), F.min("place").alias("place"))
+    contexts = contexts.join(contexts.groupBy("shared").agg(F.count(F.lit(1)).alias("contexts")), "shared")
+    contexts = cut_lineage(contexts, "contexts")
+    whole = seeds.join(contexts.where("copies > 1"), ["shared", "context"], "left_semi")
+    whole = whole.selectExpr("row", "first as start", f"last + {WINDOW} as stop")
+
+    edges = seeds.join(contexts.where("contexts > 1"), ["shared", "context", "place"]).groupBy("row").agg(
+        F.collect_set(
             F.struct("shared", (F.col("contexts") > SORT_LIMIT).alias("crowded"), "anchor", "first", "last")
         ).alias("seeds")
     )
-    segments = cut_lineage(texts.join(edges, "row").mapInArrow(_cut_segments, _SEGMENTS), "segments")
+    segments = texts.join(edges, "row").mapInArrow(_cut_segments, _SEGMENTS).dropDuplicates(["shared", "row", "first"])
+    segments = cut_lineage(segments, "segments")
     groups = (
         segments.where("not crowded")
         .groupBy("shared")
@@ -223,15 +225,12 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     )
     found = groups.select("members").mapInArrow(_sort_groups, _FOUND)
     found = cut_lineage(found.union(segments.where("crowded").mapInArrow(_all_windows, _FOUND)), "windows")
-    compared = (
-        found.where("digest is not null")
-        .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("digest")))
-        .where("n > 1")
-    )
+    digests = found.where("digest is not null")
+    repeated = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     spans = whole.union(found.where("digest is null").select("row", "start", "stop")).union(
-        compared.select("row", "start", "stop")
+        digests.join(repeated, "digest", "left_semi").select("row", "start", "stop")
     )
-    return spans.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    return spans.distinct().groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
 def merge_spans(spans: list[dict] | None) -> list[list[int]]:

@@ -108,7 +108,7 @@ class WordEncoder:
         split, fresh = [], set()
         for word in words:
             letters = word.rstrip(self.PUNCTUATION)
-            if letters.isalpha() or letters.decode().isalpha():
+            if letters.isalpha() or letters.decode().lower().isalpha():  # some capitals turn into letter and mark
                 split.append((word, letters))
                 if letters not in self.parts:
                     fresh.add(letters)
@@ -138,7 +138,7 @@ def write_tokens(
     """Write the ids of all documents to a new store at ``path``, in ascending order of id.
 
     Every document ends with ``end_id``; a null text is empty.  A null id comes first; rows
-    that share an id follow each other in order of their text.  Other columns are not read.
+    that share an id follow each other in an order that depends on their texts alone.  Other columns are not read.
     """
     tokenizer_json = Path(tokenizer_file).read_text()
 
@@ -173,7 +173,8 @@ def write_tokens(
             yield block()
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"))
-    ordered = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
+    rows = rows.withColumn("order", F.xxhash64("text"))  # splits an id that very many rows share
+    ordered = rows.repartitionByRange("id", "order").sortWithinPartitions("id", "order", "text")
     ordered.mapInArrow(blocks, _BLOCK).write.option("compression", "zstd").parquet(path)
 
 

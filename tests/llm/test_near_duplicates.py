@@ -38,6 +38,13 @@ def made_up_texts():
             t = [*t]
             for _ in range(2 + start):
                 t[r.randrange(len(t))] = "new" + str(r.randrange(99))
+    original = text(400)
+    for _ in range(120):  # each like the original, but hardly any two like each other
+        t = [*original]
+        for at in r.sample(range(400), 9):
+            t[at] = "other" + str(r.randrange(9999))
+        texts.append(t)
+    texts.append(original)
     common = text(80)
     texts += [common + text(40) for _ in range(40)]
     joined = [r.choice(" \n\t").join(t) for t in texts]

@@ -18,6 +18,7 @@ TEXTS = [
     " \n\t ",
     "word " * 30_000,
     "e ́ 你好 \U0001f600\U0001f600",
+    "İstanbul İzmir, ªb Ǆ ĳ",
 ]
 
 
@@ -43,7 +44,8 @@ def test_store_holds_what_the_tokenizer_gives(spark, tmp_path, monkeypatch, toke
     token_store.write_tokens(docs.repartition(3), f"{tmp_path}/s", tokenizer_file, end_id=2)
     found = sorted(token_store.read_tokens(spark, f"{tmp_path}/s").collect(), key=lambda r: r.start)
     tokenizer, start, every = Tokenizer.from_file(tokenizer_file), 0, []
-    order = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
+    hashed = {r.text: r.h for r in docs.select("text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("h")).collect()}
+    order = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, hashed[r[1]]))
     assert [r.doc_id for r in found] == [i for i, _ in order]
     for row, (_, text) in zip(found, order):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
