@@ -24,21 +24,34 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _is_json(body: Column) -> Column:
+    """Whether the whole text is one JSON value.  Spark's readers stop after the first value;
+    within brackets and within braces, whatever follows it breaks one of the two."""
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    return F.coalesce(F.size(listed) == 1, F.lit(False)) & F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull()
+
+
 def first_hourly(body: Column | str) -> Column:
     """The first ``hourly`` element as a struct of doubles, or null.
 
-    Whole numbers read as doubles; an absent or non-numeric field is null.  The struct is
+    Whole numbers read as doubles; an absent or non-numeric field, text such as "NaN"
+    included, is null.  The struct is
     null when the body is null, not JSON, has no ``hourly``, or ``hourly`` is null, empty
     or not an array of objects.
     """
-    parsed = F.from_json(_col(body), HOURLY_SCHEMA)
+    body = _col(body)
+    parsed = F.from_json(F.when(_is_json(body), body), HOURLY_SCHEMA)
     return F.get(parsed.getField("hourly"), 0)
 
 
+def _finite(x: Column) -> Column:
+    return F.when(F.abs(x) < F.lit(float("inf")), x)
+
+
 def hourly_metrics(body: Column | str) -> list[Column]:
     """The four ``match_*`` columns taken from the first hourly element."""
     first = first_hourly(body)
-    return [first.getField(f).alias(METRIC_PREFIX + f) for f in HOURLY_FIELDS]
+    return [_finite(first.getField(f)).alias(METRIC_PREFIX + f) for f in HOURLY_FIELDS]
 
 
 def reply_kind(status: Column | str, body: Column | str) -> Column:
@@ -51,7 +64,7 @@ def reply_kind(status: Column | str, body: Column | str) -> Column:
     return (
         F.when(status != F.lit(OK_STATUS), F.lit("failed"))
         .when(body.isNull(), F.lit("no_body"))
-        .when(doc.isNull(), F.lit("not_json"))
+        .when(~_is_json(body), F.lit("not_json"))
         .when(hourly.isNull(), F.lit("error_object"))
         .when(F.is_variant_null(hourly) | (F.size(items) == 0), F.lit("empty_hourly"))
         .otherwise(F.lit("ok"))

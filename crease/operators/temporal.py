@@ -25,6 +25,11 @@ def _order_cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in cols]
 
 
+def _spread(numbered: Column, tiebreak: Sequence[str]) -> Column:
+    """Deals rows that need no number over many window groups, so that they never share a task."""
+    return F.when(~numbered, F.pmod(F.xxhash64(*tiebreak), F.lit(4096)))
+
+
 def group_lag(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], col: str, out: str) -> DataFrame:
     """The previous row's ``col`` within ``keys`` in ``order_by`` order (nulls last).
 
@@ -52,7 +57,8 @@ def days_since_previous(
     """
     keys = list(keys)
     present = all_not_null([*keys, day])
-    first_of_day = F.row_number().over(Window.partitionBy(*keys, day).orderBy(*_order_cols(tiebreak))) == 1
+    spread = _spread(present, tiebreak)
+    first_of_day = F.row_number().over(Window.partitionBy(*keys, day, spread).orderBy(*_order_cols(tiebreak))) == 1
 
     days = df.where(present).select(*keys, day).distinct()
     days = days.withColumn(
@@ -89,7 +95,7 @@ def group_running_count(
     """
     keys = list(keys)
     present = all_not_null(keys)
-    in_day = F.row_number().over(Window.partitionBy(*keys, day).orderBy(*_order_cols(tiebreak)))
+    in_day = F.row_number().over(Window.partitionBy(*keys, day, _spread(present, tiebreak)).orderBy(*_order_cols(tiebreak)))
 
     per_day = df.where(present).groupBy(*keys, day).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy(F.col(day).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)

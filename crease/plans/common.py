@@ -9,6 +9,8 @@ weather lookups) and ``stadium_workbooks`` (submitted registry workbooks).
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,6 +75,23 @@ class Tables:
         return self.read("stadium_workbooks")
 
 
+class TablesBefore(Tables):
+    """The tables as they were at ``moment``: balls that had arrived and match sheets that had
+    been issued before it."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, moment: datetime):
+        super().__init__(spark, data_dir)
+        self.moment = moment
+
+    @property
+    def deliveries(self) -> DataFrame:
+        return super().deliveries.where(F.col("ingested_at") < F.lit(self.moment))
+
+    @property
+    def fixtures_with_position(self) -> DataFrame:
+        return super().fixtures_with_position.where(F.col("updated_at") < F.lit(self.moment))
+
+
 def score_innings(deliveries: DataFrame) -> DataFrame:
     """``(match_id, inning, inning_score)``: runs per innings over every ball, repeats and
     orphans included; balls with a null key are ignored and an all-null innings scores 0."""

@@ -3,6 +3,8 @@ and scoring summaries."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from crease.operators.temporal import days_since_previous, group_running_count,
 from crease.plans.common import (
     DELIVERY_COLUMNS,
     Tables,
+    TablesBefore,
     innings_with_fixture,
     latest_fixtures,
     score_innings,
@@ -77,12 +80,44 @@ def venue_usage(innings: DataFrame, tiebreak: list[str]) -> DataFrame:
 USAGE_COLUMNS = ["id", "inning", "venue", "season", "match_date", "inning_score", "days_since_last", "matches_this_season"]
 
 
+def usage_as_typed(t: Tables) -> DataFrame:
+    """Innings venue usage by the venue text as typed (see :func:`innings_venue_usage`)."""
+    innings = with_match_date(innings_with_fixture(t, ["season", "date", "venue"], keep_position=True))
+    return venue_usage(cut_lineage(innings), [*POSITION_COLUMNS, "inning"]).select(*USAGE_COLUMNS)
+
+
 def innings_venue_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Innings venue usage by the venue text as typed; same-day ties follow the sheet's
     position in its file, then the innings number."""
-    t = Tables(spark, data_dir)
-    innings = with_match_date(innings_with_fixture(t, ["season", "date", "venue"], keep_position=True))
-    return venue_usage(cut_lineage(innings), [*POSITION_COLUMNS, "inning"]).select(*USAGE_COLUMNS)
+    return usage_as_typed(Tables(spark, data_dir))
+
+
+#: Values whose change between two builds is reported.
+COMPARED_COLUMNS = ["venue", "season", "match_date", "inning_score", "days_since_last", "matches_this_season"]
+
+
+def feature_rebuild_changes(
+    spark: SparkSession, data_dir: str, since: datetime = datetime(2023, 6, 1, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Innings that late balls and re-issued match sheets added or changed since an earlier
+    build, to review before a model is trained again.
+
+    The earlier build sees the balls that had arrived and the sheets that had been issued
+    before ``since``.  ``changed_columns`` names the values that differ, null equal to null.
+    """
+    old = usage_as_typed(TablesBefore(spark, data_dir, since))
+    old = old.select(*[F.col(c).alias(f"old_{c}") for c in USAGE_COLUMNS])
+    new = usage_as_typed(Tables(spark, data_dir))
+    both = new.join(old, (F.col("id") == F.col("old_id")) & (F.col("inning") == F.col("old_inning")), "left")
+    added = F.col("old_id").isNull()
+    differs = [F.when(~added & ~F.col(c).eqNullSafe(F.col(f"old_{c}")), F.lit(c)) for c in COMPARED_COLUMNS]
+    both = both.withColumn("changed_columns", F.array_compact(F.array(*differs))).where(added | (F.size("changed_columns") > 0))
+    values = [
+        F.col(f"{prefix}{c}").alias(f"{name}_{c}")
+        for c in ("inning_score", "days_since_last", "matches_this_season")
+        for prefix, name in (("old_", "old"), ("", "new"))
+    ]
+    return both.select("id", "inning", F.when(added, "added").otherwise("changed").alias("change"), "changed_columns", *values)
 
 
 def canonical_venue_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from crease.plans.common import (
     with_canonical_venue,
     with_match_year,
 )
-from crease.sources.tables import run_dir
+from crease.sources.tables import cut_lineage, run_dir
 from crease.sources.workbooks import decode_workbooks
 
 #: Workbook columns kept as text, exactly as typed.
@@ -168,20 +168,25 @@ def _cell(name: str) -> Column:
 
 
 def _number(text: Column) -> Column:
-    """Text (a stored number or numeric text) as a finite double, else null."""
-    x = text.try_cast("double")
+    """Text (a stored number or numeric text) as a finite double, else null.  Spark's cast
+    alone would also take a type suffix, as in ``12d``."""
+    x = F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
 def _whole(text: Column) -> Column:
     x = _number(text)
-    return F.when(x == F.floor(x), x.cast("int"))
+    return F.when(x % 1 == 0, x.try_cast("int"))
+
+
+def _decoded(files: DataFrame) -> DataFrame:
+    return files if "cells" in files.columns else decode_workbooks(files)
 
 
 def workbook_rows(files: DataFrame) -> DataFrame:
-    """Typed registry rows from decoded workbooks: text columns as typed, ``year`` as int
-    and coordinates as double whether stored as numbers or numeric text."""
-    decoded = decode_workbooks(files).where(F.col("readable"))
+    """Typed registry rows from workbooks, decoded already or not: text columns as typed,
+    ``year`` as int and coordinates as double whether stored as numbers or numeric text."""
+    decoded = _decoded(files).where(F.col("readable"))
     return decoded.select(
         "file_name",
         "modified_at",
@@ -199,7 +204,7 @@ def workbook_problems(files: DataFrame) -> DataFrame:
     """Quarantine of unreadable files and of data rows that cannot be typed: missing
     stadium, a year that is not a whole number, or coordinates that are missing,
     non-numeric or out of range."""
-    decoded = decode_workbooks(files)
+    decoded = _decoded(files)
     unreadable = decoded.where(~F.col("readable")).select(
         "file_name",
         F.lit(None).cast("int").alias("row_number"),
@@ -227,7 +232,7 @@ def workbook_problems(files: DataFrame) -> DataFrame:
 def stadium_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of every submitted registry workbook; unreadable files and rows with
     untypeable numbers are written to quarantine tables beside the result."""
-    files = Tables(spark, data_dir).stadium_workbooks
+    files = cut_lineage(decode_workbooks(Tables(spark, data_dir).stadium_workbooks), "workbooks")
     out = run_dir(spark, "workbook_ingest")
     problems = write_side_table(workbook_problems(files), f"{out}/problems")
     problems.where(F.col("reason") == "unreadable_file").select("file_name").write.mode("overwrite").parquet(f"{out}/unreadable_files")

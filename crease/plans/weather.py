@@ -3,15 +3,18 @@ lookup requests and attaching weather to innings."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.functions.dates import offset_epoch_seconds, parse_mixed_dates
 from crease.functions.weather import METRIC_COLUMNS, OK_STATUS, first_hourly, hourly_length, hourly_metrics, reply_kind
+from crease.operators.enrichment import fetch_replies
 from crease.operators.profiling import write_side_table
 from crease.operators.relational import broadcast_if_small, keep_latest
 from crease.plans.common import Tables, first_stored_fixtures, score_innings, with_canonical_venue
-from crease.sources.tables import run_dir
+from crease.sources.tables import cut_lineage, run_dir
 
 #: Lookups ask for the weather at this hour (UTC) of the match day.
 MATCH_START_HOUR_UTC = 18
@@ -89,7 +92,7 @@ def lookup_requests(sheets: DataFrame, stadiums: DataFrame, aliases: DataFrame)
     m = with_canonical_venue(sheets.select("id", "venue", "date"), aliases)
     m = m.withColumn("match_date", parse_mixed_dates("date"))
     coords = stadiums.groupBy(F.col("stadium").alias("_s"), F.col("year").alias("_y")).agg(
-        F.min(F.struct(F.col("latitude").isNull().alias("missing"), "latitude", "longitude")).alias("_c")
+        F.min(F.struct((F.col("latitude").isNull() | F.col("longitude").isNull()).alias("missing"), "latitude", "longitude")).alias("_c")
     )
     coords = broadcast_if_small(coords)
     j = m.join(coords, (m["venue"] == coords["_s"]) & (F.year(m["match_date"]) == coords["_y"]), "left")
@@ -109,6 +112,28 @@ def weather_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_requests(first_stored_fixtures(t.fixtures_with_position), t.stadiums, t.venue_aliases)
 
 
+def weather_live_lookup(spark: SparkSession, data_dir: str, fetch: Callable, replies_path: str | None = None) -> DataFrame:
+    """Match-day weather of every match, asked of a live service where no usable value is stored.
+
+    ``fetch(latitude, longitude, request_epoch)`` returns (HTTP status, body) and is called
+    once for each such match, on the executors (see :func:`fetch_replies`).  Its replies are
+    appended to ``replies_path``, if given, in the shape of the stored ones, so that a later
+    build finds them.  ``source`` is ``stored``, ``fetched`` or ``failed``.
+    """
+    t = Tables(spark, data_dir)
+    stored = cut_lineage(match_weather(spark, data_dir).drop("looked_up"), "stored_weather")
+    usable = F.coalesce(*METRIC_COLUMNS).isNotNull()
+    requests = lookup_requests(first_stored_fixtures(t.fixtures_with_position), t.stadiums, t.venue_aliases)
+    asked = requests.join(stored.where(~usable).select("match_id"), "match_id", "left_semi")
+    replies = fetch_replies(asked, fetch)
+    if replies_path:
+        replies.write.mode("append").parquet(replies_path)
+    ok = F.col("http_status") == OK_STATUS
+    metrics = replies.select("match_id", ok.alias("_ok"), *hourly_metrics(F.when(ok, F.col("body"))))
+    fetched = metrics.select("match_id", F.when(F.col("_ok"), "fetched").otherwise("failed").alias("source"), *METRIC_COLUMNS)
+    return stored.where(usable).select("match_id", F.lit("stored").alias("source"), *METRIC_COLUMNS).unionByName(fetched)
+
+
 def innings_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Innings scores (of matches with a sheet) with their match's weather values.
 

@@ -6,6 +6,7 @@ import zipfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import _parse_datatype_string
 
 from crease.plans import exports
 from crease.plans.common import FIXTURE_COLUMNS, Tables
@@ -160,8 +161,6 @@ def test_csv_scan_reads_missing_value_tokens_as_null(spark, tmp_path):
     path = tmp_path / "feed.csv"
     path.write_text("match_id,inning,note\n1,1,NA\n2,NULL,ok\n3,,None\nNaN,2, x \n")
     schema = "match_id long, inning int, note string"
-    from pyspark.sql.types import _parse_datatype_string
-
     got = sorted(csv_scan(spark, str(path), _parse_datatype_string(schema)).collect(), key=repr)
     assert sorted(map(tuple, got), key=repr) == sorted(
         [(1, 1, None), (2, None, "ok"), (3, None, None), (None, 2, " x ")], key=repr
@@ -176,3 +175,24 @@ def test_deliveries_export_ingests_to_the_same_rows(spark, small_dir, tmp_path):
     assert back.schema == exports.DELIVERIES_SCHEMA
     assert back.exceptAll(deliveries).count() == 0
     assert deliveries.exceptAll(back).count() == 0
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    # Made-up export for the test, with another order, a further column and ragged records.
+    path = tmp_path / "feed.csv"
+    path.write_text("inning,other,match_id\n1,x,7\n2,y\n1,z,9,surplus\n")
+    schema = _parse_datatype_string("match_id long, inning int")
+    got = csv_scan(spark, str(path), schema, malformed="bad").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted([(7, 1, None), (None, 2, "2,y"), (9, 1, "1,z,9,surplus")], key=repr)
+    with pytest.raises(Exception, match="(?i)malformed"):
+        csv_scan(spark, str(path), schema).collect()
+    with pytest.raises(ValueError, match="ball"):
+        csv_scan(spark, str(path), _parse_datatype_string("match_id long, ball int"))
+
+
+def test_workbook_numbers_are_read_strictly(spark):
+    # Made-up sheet for the test.
+    rows = [["Stadium", "Year", "Latitude", "Longitude"], ["A", "99999999999", "12d", 3], ["B", "2019.0", " 1e1 ", "n/a"]]
+    files = spark.createDataFrame([("a.xlsx", dt.datetime(2020, 1, 1), make_workbook(rows))], "file_name string, modified_at timestamp, content binary")
+    got = [(r.stadium, r.year, r.latitude, r.longitude) for r in workbook_rows(files).orderBy("row_number").collect()]
+    assert got == [("A", None, None, 3.0), ("B", 2019, 10.0, None)]
