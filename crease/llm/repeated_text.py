@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cmp_to_key
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +43,6 @@ SORT_LIMIT = 2_000
 _REACH = WINDOW - SHARED + 1
 _BLOCK = 1 << 20  # windows hashed at a time, so that long texts need little memory
 _POSITION = np.uint64((1 << 21) - 1)
-_PRIME = (1 << 61) - 1
 
 _SEEDS = "row long, shared long, context long, anchor int, first int, last int"
 _SEGMENTS = "shared long, crowded boolean, row long, anchor int, first int, segment binary"
@@ -127,7 +125,7 @@ class Suffixes:
 
     def __init__(self, strings: list[bytes]):
         self.strings = strings
-        self.hashes = [list(accumulate(s, lambda h, c: (h * 1_000_003 + c + 1) % _PRIME, initial=0)) for s in strings]
+        self.hashes = [PrefixHash(s).sums.tolist() for s in strings]
         self.order = sorted(range(len(strings)), key=cmp_to_key(self.compare))
 
     def common(self, i: int, j: int) -> int:
