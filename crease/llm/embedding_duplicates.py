@@ -17,7 +17,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import PCA
+from pyspark.ml.feature import PCA, Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,8 +112,8 @@ def near_duplicate_vectors(
 
     axes = np.eye(length)
     if classes.count() > 1:
-        unit = F.transform("vector", lambda x: x / F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, y: s + y * y)))
-        fitted = PCA(k=length, inputCol="unit", outputCol="turned").fit(classes.select(array_to_vector(unit).alias("unit")))
+        unit = Normalizer(inputCol="whole", outputCol="unit").transform(classes.select(array_to_vector("vector").alias("whole")))
+        fitted = PCA(k=length, inputCol="unit", outputCol="turned").fit(unit)
         axes = fitted.pc.toArray()
 
     # Where a vector lies on the first axis, in cells as wide as linked vectors lie apart at most.

@@ -132,7 +132,8 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
         .select("class", F.explode(F.arrays_zip("buckets", following.alias("following"))).alias("bucket"))
         .select("class", F.col("bucket.buckets").alias("bucket"), "bucket.following")
     )
-    several = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Stored first, so that the joins are split where very many classes share a bucket.
+    several = cut_lineage(rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "several")
     rows = cut_lineage(rows.join(several, "bucket"), "shared_buckets")
     company = rows.groupBy("class").agg(F.sum("n").alias("company"))
     order = F.struct("following", "class")
@@ -141,7 +142,7 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
             F.array(F.max_by("class", F.struct("company", "class")), F.min_by("class", order), F.max_by("class", order))
         ).alias("chosen")
     )
-    pairs = rows.join(chosen, "bucket").select(F.col("class").alias("a"), F.explode("chosen").alias("b")).where("a != b")
+    pairs = rows.join(cut_lineage(chosen, "chosen"), "bucket").select(F.col("class").alias("a"), F.explode("chosen").alias("b")).where("a != b")
     return pairs.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).agg(F.count(F.lit(1)).alias("met"))
 
 
@@ -162,7 +163,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     sketches = cut_lineage(sketches, "sketches")
     pairs = cut_lineage(candidate_pairs(sketches), "pairs")
 
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    compared = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "compared")
     leaders = sketches.join(compared, "class").groupBy("class").agg(F.min("row").alias("row"))
     texts = cut_lineage(ids.join(leaders, "row").select("class", "text"), "texts")
 
@@ -174,13 +175,13 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         pairs = pairs.join(groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}")), x, "left")
     between = pairs.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
     links = links.union(_confirmed(between, texts, "more_links"))
-    groups = connected_components(links)
+    groups = cut_lineage(connected_components(links), "groups")
 
     sketches = sketches.drop("buckets", "row").join(groups.withColumnRenamed("node", "class"), "class", "left")
     group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "class"))
     sketches = sketches.select("id", "n_shingles", group.alias("group"))
     smallest = sketches.where("group is not null").groupBy("group").agg(F.min("id").alias("component_id"))
-    result = sketches.join(smallest, "group", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    result = sketches.join(cut_lineage(smallest, "smallest"), "group", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     return result.select(
         F.col("id").alias(id_column), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
     )

@@ -197,19 +197,21 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     with repeats, ``spans`` being an array of (start, stop) that may overlap."""
     texts = texts.where(F.octet_length("text") >= WINDOW)
     seeds = cut_lineage(texts.mapInArrow(_seed_batches, _SEEDS), "all_seeds")
-    several = seeds.groupBy("shared").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Counts are stored and joined back rather than taken over windows: a join of two stored
+    # tables is split where a key is skewed, so a passage that very many documents hold is
+    # spread over tasks.
+    several = cut_lineage(seeds.groupBy("shared").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "several")
     seeds = seeds.join(several, "shared", "left_semi").withColumn("place", F.xxhash64("row", "anchor", "first"))
     seeds = cut_lineage(seeds, "seeds")
 
-    # Counts are joined back rather than taken over windows, so a passage that very many
-    # documents hold is spread over tasks like any skewed join key.
     contexts = seeds.groupBy("shared", "context").agg(F.count(F.lit(1)).alias("copies"), F.min("place").alias("place"))
-    contexts = contexts.join(contexts.groupBy("shared").agg(F.count(F.lit(1)).alias("contexts")), "shared")
     contexts = cut_lineage(contexts, "contexts")
+    crowds = contexts.groupBy("shared").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1")
+    differing = contexts.join(cut_lineage(crowds, "crowds"), "shared")
     whole = seeds.join(contexts.where("copies > 1"), ["shared", "context"], "left_semi")
     whole = whole.selectExpr("row", "first as start", f"last + {WINDOW} as stop")
 
-    edges = seeds.join(contexts.where("contexts > 1"), ["shared", "context", "place"]).groupBy("row").agg(
+    edges = seeds.join(differing, ["shared", "context", "place"]).groupBy("row").agg(
         F.collect_set(
             F.struct("shared", (F.col("contexts") > SORT_LIMIT).alias("crowded"), "anchor", "first", "last")
         ).alias("seeds")
@@ -224,7 +226,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     found = groups.select("members").mapInArrow(_sort_groups, _FOUND)
     found = cut_lineage(found.union(segments.where("crowded").mapInArrow(_all_windows, _FOUND)), "windows")
     digests = found.where("digest is not null")
-    repeated = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = cut_lineage(digests.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated")
     spans = whole.union(found.where("digest is null").select("row", "start", "stop")).union(
         digests.join(repeated, "digest", "left_semi").select("row", "start", "stop")
     )
