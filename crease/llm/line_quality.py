@@ -183,6 +183,16 @@ def score_documents(docs: DataFrame, field: LineField) -> DataFrame:
     return docs.mapInArrow(score, schema)
 
 
+def good_documents(docs: DataFrame, field: LineField) -> DataFrame:
+    """``docs`` (any columns, among them text) without those that score below ``CUTOFF``."""
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(field.score(batch["text"].to_pylist()) >= CUTOFF, pa.bool_()))
+
+    return docs.mapInArrow(good, docs.schema)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document, by a field fitted to the stored labels."""
     docs = read_table(spark, data_dir, "documents")

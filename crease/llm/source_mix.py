@@ -136,9 +136,9 @@ def mix_sources(docs: DataFrame, sizes_of: str = "text", weights: Sequence[float
 def repeat_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as it is taken."""
     copies = mix_sources(docs).groupBy("row").agg(F.sum("copies").cast("int").alias("copies")).where("copies > 0")
-    rows = docs.withColumn("row", F.xxhash64(*docs.columns)).dropDuplicates(["row"])
-    taken = rows.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return taken.select(*docs.columns)
+    rows = docs.select(F.xxhash64(*docs.columns).alias("row"), F.struct("*").alias("doc")).dropDuplicates(["row"])
+    taken = rows.join(copies, "row").select("doc", F.explode(F.sequence(F.lit(1), "copies")))
+    return taken.select("doc.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
