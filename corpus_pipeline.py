@@ -6,10 +6,7 @@ before the next one.  All but the last keep the columns of ``docs``.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crease.llm import decontamination, line_quality, near_duplicates, source_mix, token_store
 from crease.sources.tables import cut_lineage, read_table, run_dir
@@ -18,7 +15,7 @@ from crease.sources.tables import cut_lineage, read_table, run_dir
 def drop_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality field takes for good text."""
     field = line_quality.fit_line_field(docs, read_table(spark, data_dir, "labels"))
-    return line_quality.score_documents(docs, field).where(F.col("score") >= line_quality.CUTOFF).select(*docs.columns)
+    return line_quality.good_documents(docs, field)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
