@@ -10,12 +10,15 @@ running counts gives at once, so no id needs the ones before it decoded.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, compress, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,8 +28,8 @@ from crease.sources.tables import read_table, run_dir
 
 #: A block is closed when it has this many ids; a longer document is a block of its own.
 BLOCK_IDS = 1 << 20
-#: Words a task remembers the ids of.
-KNOWN_WORDS = 1_000_000
+#: Bytes of text encoded together, about.
+TEXT_BYTES = 1 << 24
 
 _RANKED = 512  # bits between two counts of the directory
 _LEVEL = pa.struct([("codes", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
@@ -69,67 +72,76 @@ def read_ids(levels: list[Level], start: int, stop: int) -> np.ndarray:
     return ids
 
 
+def _stretches(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The stretches of ``ids`` that begin at ``starts``, one after another."""
+    ends = np.cumsum(lengths, dtype=np.int32)
+    places = np.repeat(starts - ends + lengths, lengths)
+    places += np.arange(len(places), dtype=np.int32)
+    return ids[places]
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer, remembering the ids of each word.
+    """Encodes texts with a tokenizer, each distinct word once.
 
     This needs a tokenizer that marks the ends of words, drops white space and never looks
     across it; any other encodes whole texts.  Most words are letters and then punctuation,
-    which the tokenizer separates, so their letters are encoded together and cut apart at
-    the ends of words.
+    which the tokenizer separates, so letters and punctuation are looked up apart, and all
+    letters are encoded in one text and cut at the ends of words.  Where the tokenizer takes
+    capitals for small letters, A-Z is lowered first.
     """
 
-    PUNCTUATION = b".,!?;:%#$&*"
+    PUNCTUATION = ".,!?;:%#$&*"
 
     def __init__(self, tokenizer_json: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool) if suffix else None
         if suffix:
             self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self.known: dict[bytes, bytes] = {}
-        self.parts: dict[bytes, bytes] = {}
+        small, capital = self._ids([" ".join(string.ascii_lowercase), " ".join(string.ascii_uppercase)])
+        self.lowers = np.array_equal(small, capital)
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text."""
         if self.ends is None:
-            return self._ids(text).tobytes()
-        words = text.split()
-        new = [w for w in set(words) if w not in self.known]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-            self.parts.clear()
-            new = list(set(words))
-        if new:
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, words: list[bytes]) -> None:
-        split, fresh = [], set()
-        for word in words:
-            letters = word.rstrip(self.PUNCTUATION)
-            if letters.isalpha() or letters.decode().lower().isalpha():  # some capitals turn into letter and mark
-                split.append((word, letters))
-                if letters not in self.parts:
-                    fresh.add(letters)
-            else:
-                self.known[word] = self._ids(word).tobytes()
-        if fresh:
-            ids = self._ids(b" ".join(fresh))
-            ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
-            data = ids.tobytes()
-            self.parts.update(zip(fresh, (data[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
-        for word, letters in split:
-            found = self.parts[letters]
-            if len(word) > len(letters):
-                rest = word[len(letters) :]
-                if rest not in self.parts:
-                    self.parts[rest] = self._ids(rest).tobytes()
-                found += self.parts[rest]
-            self.known[word] = found
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4")
+            return [self._ids([t])[0] for t in texts.to_pylist()]
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        ids, lengths = self._encode_words(words.dictionary.to_pylist())
+        starts, used = np.cumsum(lengths, dtype=np.int32) - lengths, words.indices.to_numpy()
+        ids = _stretches(ids, starts[used], lengths[used])
+        ends = np.concatenate([[0], np.cumsum(lengths[used])])
+        return np.split(ids, ends[np.cumsum(split.value_lengths().to_numpy())[:-1]])
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words and how many each has."""
+        letters = [w.rstrip(self.PUNCTUATION) for w in words]
+        plain = [self._is_plain(x) for x in letters]
+        marks = [w[len(x) :] if p else "" for w, x, p in zip(words, letters, plain, strict=True)]
+        if self.lowers:
+            letters = [x.lower() if x.isascii() else x for x in letters]
+        letters = [x if p else w for w, x, p in zip(words, letters, plain, strict=True)]
+        together = list(dict.fromkeys(compress(letters, plain)))
+        number = {x: i for i, x in enumerate(dict.fromkeys(chain(together, letters, marks)))}
+        joined = np.concatenate(self._ids([" ".join(together[i : i + 200]) for i in range(0, max(1, len(together)), 200)]))
+        others = self._ids(list(islice(number, len(together), None)))
+        lengths = np.append(np.diff(np.flatnonzero(self.ends[joined]), prepend=-1), [len(x) for x in others]).astype(np.int32)
+        starts = np.cumsum(lengths, dtype=np.int32) - lengths
+        part = np.fromiter(map(number.__getitem__, chain(letters, marks)), np.int32, 2 * len(words)).reshape(2, -1).T
+        ids = np.concatenate([joined, *others])
+        return _stretches(ids, starts[part].ravel(), lengths[part].ravel()), lengths[part].sum(axis=1, dtype=np.int32)
+
+    @staticmethod
+    def _is_plain(word: str) -> bool:
+        return word.isalpha() and (word.isascii() or word.lower().isalpha())  # some capitals turn into letter and mark
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        found: list[np.ndarray] = []
+        for i in range(0, len(texts), 100):  # what the tokenizer returns is many times larger than the ids
+            found += [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts[i : i + 100], add_special_tokens=False)]
+        return found
 
 
 def write_tokens(
@@ -143,36 +155,41 @@ def write_tokens(
     tokenizer_json = Path(tokenizer_file).read_text()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer_json), np.array([end_id], "<u4").tobytes()
+        encoder, end = WordEncoder(tokenizer_json), np.array([end_id], "<u4")
         part, start, size = TaskContext.get().partitionId(), 0, 0
         doc_ids: list[int | None] = []
-        parts: list[bytes] = []
+        lengths: list[int] = []
+        parts: list[np.ndarray] = []
 
         def block() -> pa.RecordBatch:
-            levels = encode_ids(np.frombuffer(b"".join(parts), "<u4"))
+            levels = encode_ids(np.concatenate(parts))
             stored = [{"codes": x.codes.tobytes(), "more": x.more.tobytes(), "ranks": x.ranks.tobytes()} for x in levels]
             columns = {
                 "part": pa.array([part], pa.int32()),
                 "start": pa.array([start], pa.int64()),
                 "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
-                "lengths": pa.array([[len(p) // 4 for p in parts]], pa.list_(pa.int64())),
+                "lengths": pa.array([lengths], pa.list_(pa.int64())),
                 "levels": pa.array([stored], pa.list_(_LEVEL)),
             }
             return pa.RecordBatch.from_pydict(columns)
 
         for batch in batches:
-            for doc_id, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
-                doc_ids.append(doc_id)
-                parts.append(encoder.encode(text.as_buffer().to_pybytes()) + end)
-                size += len(parts[-1]) // 4
-                if size >= BLOCK_IDS:
-                    yield block()
-                    start, size = start + size, 0
-                    doc_ids, parts = [], []
+            step = max(1, batch.num_rows * TEXT_BYTES // max(1, batch.nbytes))
+            for at in range(0, batch.num_rows, step):
+                rows = batch.slice(at, step)
+                for doc_id, ids in zip(rows["id"].to_pylist(), encoder.encode(rows["text"]), strict=True):
+                    doc_ids.append(doc_id)
+                    lengths.append(len(ids) + 1)
+                    parts += [ids, end]
+                    size += len(ids) + 1
+                    if size >= BLOCK_IDS:
+                        yield block()
+                        start, size = start + size, 0
+                        doc_ids, lengths, parts = [], [], []
         if parts:
             yield block()
 
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"))
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     rows = rows.withColumn("order", F.xxhash64("text"))  # splits an id that very many rows share
     ordered = rows.repartitionByRange("id", "order").sortWithinPartitions("id", "order", "text")
     ordered.mapInArrow(blocks, _BLOCK).write.option("compression", "zstd").parquet(path)
@@ -192,7 +209,7 @@ def _stored_blocks(spark: SparkSession, path: str) -> DataFrame:
     parts = blocks.groupBy("part").agg(F.sum(ids).alias("ids"))  # one row for each task that wrote
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("before"))
-    return blocks.join(parts, "part").withColumn("start", F.col("start") + F.col("before")).drop("part", "before")
+    return blocks.join(F.broadcast(parts), "part").withColumn("start", F.col("start") + F.col("before")).drop("part", "before")
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
