@@ -95,6 +95,8 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        normalizer = self.tokenizer.normalizer
+        self.normalize = normalizer.normalize_str if normalizer else str
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool) if suffix else None
@@ -125,17 +127,23 @@ class WordEncoder:
         letters = [x if p else w for w, x, p in zip(words, letters, plain, strict=True)]
         together = list(dict.fromkeys(compress(letters, plain)))
         number = {x: i for i, x in enumerate(dict.fromkeys(chain(together, letters, marks)))}
-        joined = np.concatenate(self._ids([" ".join(together[i : i + 200]) for i in range(0, max(1, len(together)), 200)]))
+        lots = [together[i : i + 200] for i in range(0, len(together), 200)]
+        joined, cuts = self._ids([" ".join(lot) for lot in lots]), []
+        for k, lot in enumerate(lots):
+            cuts.append(np.diff(np.flatnonzero(self.ends[joined[k]]), prepend=-1))
+            if len(cuts[k]) != len(lot):  # a word in it has a letter that the tokenizer does not know as one
+                alone = self._ids(lot)
+                joined[k], cuts[k] = np.concatenate(alone), np.array([len(x) for x in alone])
         others = self._ids(list(islice(number, len(together), None)))
-        lengths = np.append(np.diff(np.flatnonzero(self.ends[joined]), prepend=-1), [len(x) for x in others]).astype(np.int32)
+        lengths = np.concatenate([*cuts, [len(x) for x in others]]).astype(np.int32)
         starts = np.cumsum(lengths, dtype=np.int32) - lengths
         part = np.fromiter(map(number.__getitem__, chain(letters, marks)), np.int32, 2 * len(words)).reshape(2, -1).T
-        ids = np.concatenate([joined, *others])
+        ids = np.concatenate([*joined, *others])
         return _stretches(ids, starts[part].ravel(), lengths[part].ravel()), lengths[part].sum(axis=1, dtype=np.int32)
 
-    @staticmethod
-    def _is_plain(word: str) -> bool:
-        return word.isalpha() and (word.isascii() or word.lower().isalpha())  # some capitals turn into letter and mark
+    def _is_plain(self, word: str) -> bool:
+        """Whether a word is all letters to the tokenizer, which turns some letters into letter and mark."""
+        return word.isalpha() and (word.isascii() or self.normalize(word).isalpha())
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         found: list[np.ndarray] = []

@@ -2,8 +2,10 @@
 
 import os
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,6 +21,7 @@ TEXTS = [
     "word " * 30_000,
     "e ́ 你好 \U0001f600\U0001f600",
     "İstanbul İzmir, ªb Ǆ ĳ",
+    "\u09b9\u09df \u0938\u095c\u0915 \ufb2a, then words that follow",  # letters that normalise to letter and mark
 ]
 
 
@@ -58,6 +61,13 @@ def test_store_holds_what_the_tokenizer_gives(spark, tmp_path, monkeypatch, toke
     assert token_store.token_at(spark, f"{tmp_path}/s", start) is None
 
 
+def test_words_that_end_more_than_once_are_encoded_alone(monkeypatch, tokenizer_file):
+    monkeypatch.setattr(token_store.WordEncoder, "_is_plain", lambda self, word: word.isalpha())
+    encoder, texts = token_store.WordEncoder(Path(tokenizer_file).read_text()), ["before \u09b9\u09df", "after it"]
+    for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_no_documents(spark, tmp_path, tokenizer_file):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_store.write_tokens(docs, f"{tmp_path}/s", tokenizer_file, end_id=2)
