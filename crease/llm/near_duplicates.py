@@ -10,6 +10,10 @@ Documents with the same set are one class and compared once.  In a band's bucket
 is paired with the bucket's centre and with two more members, never with all others, so the
 pairs grow in proportion to the corpus.  The two differ from band to band; a pair at the
 threshold shares a bucket with probability 1 - (1 - 0.75 ** ROWS) ** BANDS = 0.999995.
+
+That leaves pairs open in buckets of more than ``COVERED`` classes.  Classes of such buckets
+are joined on their rarest shingles: two sets at the threshold must share one of them, so
+this misses no pair, while a passage that a whole crowd holds brings no pairs.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ WORDS = 5
 PERCENT = 75
 #: Bands of the sketch and coordinates in each.
 BANDS, ROWS = 32, 4
+#: All pairs of a bucket are compared if it has at most so many classes.
+COVERED = 3
 
 _BINS = BANDS * ROWS
 _KEYS = mix(np.arange(1, 2 * _BINS + 1, dtype=np.uint64))
@@ -119,8 +125,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, name: str) -> DataFrame:
     return cut_lineage(pairs.join(a, "a").join(b, "b").mapInArrow(_confirm, "a long, b long"), name)
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Pairs (a > b) of classes worth comparing and in how many bands they met.
+def candidate_pairs(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a > b) of classes worth comparing and in how many bands they met; and the classes
+    that were not paired with all others of a bucket.
 
     The centre of a bucket is the class that meets most others over all bands: where many
     texts are edited copies of one, that is the one they are all closest to.
@@ -143,7 +150,45 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
         ).alias("chosen")
     )
     pairs = rows.join(cut_lineage(chosen, "chosen"), "bucket").select(F.col("class").alias("a"), F.explode("chosen").alias("b")).where("a != b")
-    return pairs.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).agg(F.count(F.lit(1)).alias("met"))
+    pairs = pairs.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).agg(F.count(F.lit(1)).alias("met"))
+    return pairs, rows.where(F.col("n") > COVERED).select("class").distinct()
+
+
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at, text in enumerate(batch["text"]):
+            hashes = shingles(text.as_py())
+            same = np.zeros(len(hashes), np.int64)
+            columns = [batch["class"].take(pa.array(same + at)), batch["group"].take(pa.array(same + at))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(same + len(hashes)), pa.array(hashes.view(np.int64))], names=["class", "group", "size", "shingle"])
+
+
+def crowded_pairs(texts: DataFrame) -> DataFrame:
+    """All pairs (a, b) of ``texts`` (class, group, text) that may reach the threshold and lie in
+    different groups.
+
+    The shingles of each class are put in one order: first those that no other group has, then
+    rare before common ones.  Similar sets have so much in common that the first shingle they
+    share comes early in both, with enough left behind it.
+    """
+    rows = cut_lineage(texts.mapInArrow(_shingle_rows, "class long, group long, size long, shingle long"), "shingles")
+    shared = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+    shared = cut_lineage(shared.where("low != high").select("shingle", "n"), "shared_shingles")
+    ordered = rows.join(shared, "shingle").groupBy("class", "group", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    early = ordered.select("class", "group", "size", F.size("shared").alias("n_shared"), F.posexplode("shared").alias("place", "found"))
+    # ``left`` counts a shingle and those behind it.
+    early = early.select("class", "group", "size", (F.col("n_shared") - F.col("place")).alias("left"), F.col("found.shingle").alias("shingle"))
+    early = cut_lineage(early.where(F.col("left") * 100 >= PERCENT * F.col("size")), "early_shingles")
+    small, large = early.where(F.col("left") * (100 + PERCENT) >= 2 * PERCENT * F.col("size")).alias("a"), early.alias("b")
+    both = F.col("a.size") + F.col("b.size")
+    met = small.join(
+        large,
+        (F.col("a.shingle") == F.col("b.shingle"))
+        & (F.col("a.group") != F.col("b.group"))
+        & (F.struct("a.size", "a.class") < F.struct("b.size", "b.class"))
+        & (F.least("a.left", "b.left") * (100 + PERCENT) >= PERCENT * both),
+    )
+    return met.select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -161,7 +206,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     id_type = docs.schema[id_column].dataType.simpleString()
     sketches = ids.mapInArrow(_sketch_batches, f"id {id_type}, row long, n_shingles long, class long, buckets array<long>")
     sketches = cut_lineage(sketches, "sketches")
-    pairs = cut_lineage(candidate_pairs(sketches), "pairs")
+    pairs, crowded = candidate_pairs(sketches)
+    pairs, crowded = cut_lineage(pairs, "pairs"), cut_lineage(crowded, "crowded")
 
     compared = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "compared")
     leaders = sketches.join(compared, "class").groupBy("class").agg(F.min("row").alias("row"))
@@ -177,6 +223,12 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     links = links.union(_confirmed(between, texts, "more_links"))
     groups = cut_lineage(connected_components(links), "groups")
 
+    members = crowded.join(groups.withColumnRenamed("node", "class"), "class", "left")
+    members = members.select("class", F.coalesce("component", "class").alias("group"))
+    rest = _confirmed(crowded_pairs(texts.join(members, "class")), texts, "crowd_links")
+    if not rest.isEmpty():
+        groups = cut_lineage(connected_components(links.union(rest)), "all_groups")
+
     sketches = sketches.drop("buckets", "row").join(groups.withColumnRenamed("node", "class"), "class", "left")
     group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "class"))
     sketches = sketches.select("id", "n_shingles", group.alias("group"))

@@ -58,6 +58,20 @@ def test_groups_match_all_pairs(spark):
     assert got == brute_force(texts)
 
 
+def test_pairs_inside_a_crowd_just_below_the_threshold(spark):
+    r = random.Random(4)
+    text = lambda n: [f"w{r.randrange(10**6)}" for _ in range(n)]
+    common, texts = text(300), []  # made up: all are 0.74 alike through one passage, some pairs 0.753
+    for i in range(300):
+        start = text(3)
+        texts += [" ".join(common + start + text(49)) for _ in range(2 if i % 3 == 0 else 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted(map(tuple, near_duplicates.near_duplicate_groups(docs.repartition(4)).collect()))
+    expected = brute_force(texts)
+    assert sum(not kept for *_, kept in expected) == 100
+    assert got == expected
+
+
 def test_null_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a b"), (4, "a b"), (None, None), (4, "a b"), (3, None)], "doc_id long, text string")
     got = near_duplicates.near_duplicate_groups(docs).collect()
