@@ -191,15 +191,9 @@ def crowded_pairs(texts: DataFrame) -> DataFrame:
     return met.select(F.col("a.class").alias("a"), F.col("b.class").alias("b")).distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The group of near duplicates that each row of ``docs`` belongs to.
-
-    Returns the id, ``n_shingles``, ``component_id`` (the smallest id reachable over links
-    between similar documents) and ``kept``, true for one row of each group.  Texts without
-    words, null ones included, are similar to nothing; each is kept with its own id.  A null
-    id counts as larger than others; of rows that share an id, one is kept.  Other columns
-    are not read.
-    """
+def _row_groups(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``id``, ``row`` (a hash of id and text), ``n_shingles`` and ``group`` of each row of ``docs``;
+    the group is null for texts without words."""
     ids = docs.select(
         F.col(id_column).alias("id"), F.xxhash64(F.col(id_column), F.col(text_column)).alias("row"), F.col(text_column).alias("text")
     )
@@ -211,7 +205,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     compared = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "compared")
     leaders = sketches.join(compared, "class").groupBy("class").agg(F.min("row").alias("row"))
-    texts = cut_lineage(ids.join(leaders, "row").select("class", "text"), "texts")
+    texts = ids.join(leaders, "row").select("class", "text").dropDuplicates(["class"])  # a row may be repeated in full
+    texts = cut_lineage(texts, "texts")
 
     # The likeliest partner of each class joins most groups; what is left lies between groups.
     likeliest = pairs.groupBy("a").agg(F.max_by("b", F.struct("met", "b")).alias("b"))
@@ -229,9 +224,21 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     if not rest.isEmpty():
         groups = cut_lineage(connected_components(links.union(rest)), "all_groups")
 
-    sketches = sketches.drop("buckets", "row").join(groups.withColumnRenamed("node", "class"), "class", "left")
+    sketches = sketches.drop("buckets").join(groups.withColumnRenamed("node", "class"), "class", "left")
     group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "class"))
-    sketches = sketches.select("id", "n_shingles", group.alias("group"))
+    return sketches.select("id", "row", "n_shingles", group.alias("group"))
+
+
+def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The group of near duplicates that each row of ``docs`` belongs to.
+
+    Returns the id, ``n_shingles``, ``component_id`` (the smallest id reachable over links
+    between similar documents) and ``kept``, true for one id of each group.  Texts without
+    words, null ones included, are similar to nothing; each is kept with its own id.  A null
+    id counts as larger than others; rows that share the kept id are all marked.  Other
+    columns are not read.
+    """
+    sketches = _row_groups(docs, id_column, text_column)
     smallest = sketches.where("group is not null").groupBy("group").agg(F.min("id").alias("component_id"))
     result = sketches.join(cut_lineage(smallest, "smallest"), "group", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     return result.select(
@@ -242,11 +249,20 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text and any columns) with one row of each group of near duplicates.
 
-    Of rows alike in all of id and text, one stays; rows with a null id stay if nothing with
-    an id is similar to them."""
-    groups = near_duplicate_groups(docs.select("doc_id", "text"))
-    kept = groups.where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    That is a row with the smallest id, a null id counting as larger than others.  Texts without
+    words are similar to nothing.  Of rows alike in all of id and text, one stays.
+    """
+    rows = _row_groups(docs, "doc_id", "text").groupBy("row").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("id").alias("id"), F.first("group").alias("group")
+    )
+    rows = cut_lineage(rows, "rows")
+    first = F.min_by(F.struct("row", "copies"), F.struct(F.col("id").isNull(), "id", "row")).alias("first")
+    kept = rows.where("group is not null").groupBy("group").agg(first).select("first.*")
+    kept = cut_lineage(kept.union(rows.where("group is null").select("row", "copies")), "kept").withColumnRenamed("row", "_row")
+    docs = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    single = docs.join(kept.where("copies = 1"), "_row", "left_semi")
+    repeated = docs.join(kept.where("copies > 1"), "_row", "left_semi").dropDuplicates(["_row"])  # each task drops its own first
+    return single.unionByName(repeated).drop("_row")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

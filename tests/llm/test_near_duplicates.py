@@ -79,6 +79,16 @@ def test_null_ids_and_no_rows(spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_each_group(spark):
+    again, other = "one two three four five six", "seven eight nine ten eleven twelve"
+    rows = [(1, again, "x")] * 50 + [(1, again.upper(), "x"), (2, again, "x"), (3, other, "y"), (None, other, "y")]
+    rows += [(None, "no id", "z")] * 3 + [(4, None, "n")] * 2 + [(5, "", "n"), (6, "alone", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    found = near_duplicates.without_near_duplicates(docs)
+    assert found.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.source) for r in found.collect()) == [(0, "z"), (1, "x"), (3, "y"), (4, "n"), (5, "n"), (6, "a")]
+
+
 def test_components_of_chains_and_stars(spark):
     pairs = [(i, i + 1) for i in range(100)] + [(200, x) for x in range(201, 300)] + [(500, 500), (400, 401), (401, 400)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
