@@ -1,9 +1,9 @@
 """Finding benchmark items in training documents, edited copies included.
 
-Runs of three words of every item serve as seeds.  Their frequency over all documents is
-counted first: rare ones serve, and of common ones the rarest of each stretch of an item.  Where a document holds a
-seed, the passage around it is aligned with the item by Smith-Waterman over words, so that
-inserted, dropped and replaced words cost a little and do not hide the copy.
+All runs of three words of every item serve as seeds, however common they are: in an edited
+copy that is itself repeated, the seeds left whole are the common ones.  Where a document
+holds a seed, the passage around it is aligned with the item by Smith-Waterman over words, so
+that inserted, dropped and replaced words cost a little and do not hide the copy.
 
 The benchmark is taken in blocks of bounded size, each held by every task while all
 documents pass by, so its size does not matter.
@@ -23,10 +23,6 @@ from crease.sources.tables import read_table
 
 #: Words in a seed.
 SEED = 3
-#: Seeds in at most this share of all documents are rare.
-RARE = 0.0002
-#: Of so many seeds in a row, the rarest ones are kept even if none is rare.
-STRETCH, KEPT = 6, 3
 #: Share of the best possible alignment score from which an item counts as found.
 SCORE = 0.5
 #: Characters of benchmark text held at a time.
@@ -67,9 +63,12 @@ class Benchmark:
         self.items = [np.array([self.number[w] for w in ws]) for _, ws in split]
         codes = [self.codes(x)[0] for x in self.items]
         self.seeds, where = np.unique(np.concatenate([*codes, np.empty(0, np.int64)]), return_inverse=True)
-        ends = np.cumsum([len(c) for c in codes])
-        self.of_item = np.split(where, ends[:-1]) if codes else []
-        self.places: dict[int, list[tuple[int, int]]] = {}
+        # The places of seed s are those from first[s] to first[s + 1].
+        order = np.argsort(where, kind="stable")
+        self.first = np.searchsorted(where[order], np.arange(len(self.seeds) + 1)).tolist()
+        lengths = [len(c) for c in codes]
+        self.item = np.repeat(np.arange(len(codes)), lengths)[order].tolist()
+        self.place = np.concatenate([*map(np.arange, lengths), np.empty(0, np.int64)]).astype(np.int64)[order].tolist()
 
     def codes(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of the runs of known words and where they start."""
@@ -89,58 +88,41 @@ class Benchmark:
         found = self.seeds[seed] == codes
         return numbers, seed[found], at[found]
 
-    def keep_rarest(self, frequency: dict[int, int], rare: float) -> None:
-        for item, seeds in enumerate(self.of_item):
-            for start in range(0, len(seeds), STRETCH):
-                stretch = [(frequency.get(int(s), 0), start + k, int(s)) for k, s in enumerate(seeds[start : start + STRETCH])]
-                for rank, (documents, place, seed) in enumerate(sorted(x for x in stretch if x[0])):
-                    if rank < KEPT or documents <= rare:
-                        self.places.setdefault(seed, []).append((item, place))
-
     def search(self, text: str | None) -> dict[int | None, tuple[float, int]]:
         """For each item found in a text: its score and the word at which the copy ends."""
         numbers, seeds, at = self.read(text)
-        near: dict[tuple[int, int], None] = {}
+        near: dict[int, dict[int, None]] = {}
         for seed, position in zip(seeds.tolist(), at.tolist(), strict=True):
-            for item, place in self.places.get(seed, ()):
-                near[item, (position - place) // max(4, len(self.items[item]) // 2)] = None
+            for k in range(self.first[seed], self.first[seed + 1]):
+                item = self.item[k]
+                near.setdefault(item, {})[(position - self.place[k]) // max(4, len(self.items[item]) // 2)] = None
+        present = np.zeros(len(self.number) + 1, bool)
+        present[numbers] = True
         found: dict[int | None, tuple[float, int]] = {}
-        for item, block in near:
+        for item, blocks in near.items():
             own = self.items[item]
-            step = max(4, len(own) // 2)
-            first = max(0, (block - 1) * step)
-            passage = numbers[first : (block + 2) * step + len(own)]
-            if np.isin(own, passage).mean() < SCORE:
+            if np.count_nonzero(present[own]) < SCORE * len(own):  # too few of its words to reach the score
                 continue
-            score, end = alignment(own, passage)
-            if score >= SCORE and score > found.get(self.ids[item], (0.0, 0))[0]:
-                found[self.ids[item]] = (score, first + end)
+            step = max(4, len(own) // 2)
+            for block in blocks:
+                first = max(0, (block - 1) * step)
+                passage = numbers[first : (block + 2) * step + len(own)]
+                if np.isin(own, passage).mean() < SCORE:
+                    continue
+                score, end = alignment(own, passage)
+                if score >= SCORE and score > found.get(self.ids[item], (0.0, 0))[0]:
+                    found[self.ids[item]] = (score, first + end)
         return found
 
 
-def benchmark_blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Benchmark]:
-    """The benchmark (item_id, text) in blocks, their seeds weighed by all of ``docs`` (text)."""
+def benchmark_blocks(benchmark: DataFrame) -> Iterator[Benchmark]:
+    """The benchmark (item_id, text) in blocks."""
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_CHARACTERS
     for k in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
-        block = Benchmark(sorted(map(tuple, part.collect()), key=str))
-
-        def count(batches: Iterator[pa.RecordBatch], block: Benchmark = block) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(block.seeds) + 1, np.int64)
-            for batch in batches:
-                total[-1] += batch.num_rows
-                for text in batch["text"]:
-                    total[np.unique(block.read(text.as_py())[1])] += 1
-            seen = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["seed", "documents"])
-
-        counted = docs.select("text").mapInArrow(count, "seed long, documents long")
-        frequency = counted.groupBy("seed").agg(F.sum("documents").alias("documents")).collect()  # as many as the block has
-        documents = {r["seed"]: r["documents"] for r in frequency}
-        block.keep_rarest(documents, max(10, RARE * documents.pop(len(block.seeds), 0)))
-        yield block
+        yield Benchmark(sorted(map(tuple, part.collect()), key=str))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -166,13 +148,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return search
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = [rows.mapInArrow(searcher(b), "doc_id long, item_id long, score double, last_word long") for b in benchmark_blocks(docs, benchmark)]
+    found = [rows.mapInArrow(searcher(b), "doc_id long, item_id long, score double, last_word long") for b in benchmark_blocks(benchmark)]
     return reduce(DataFrame.union, found)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` (any columns, among them text) without those that hold an item of ``benchmark``."""
-    for block in benchmark_blocks(docs, benchmark):
+    for block in benchmark_blocks(benchmark):
 
         def clean(batches: Iterator[pa.RecordBatch], block: Benchmark = block) -> Iterator[pa.RecordBatch]:
             for batch in batches:

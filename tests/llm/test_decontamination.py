@@ -54,6 +54,17 @@ def test_finds_copies_and_leaves_the_rest(spark, monkeypatch):
         assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {*range(1000, 1100), 2000, 2001}
 
 
+def test_edited_copies_more_common_than_the_original(spark):
+    item = [f"q{i}" for i in range(20)]
+    for every in (4, 5, 6):
+        copy = " ".join("other" if i % every == every - 1 else w for i, w in enumerate(item))  # made up for the test
+        rows = [(i, f"{i} {' '.join(item) if i < 3 else copy} {i}") for i in range(40)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+        assert sorted(r.doc_id for r in d.find_leaks(docs, items).collect()) == list(range(40))
+        assert d.without_leaks(docs, items).count() == 0
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     items = docs.withColumnRenamed("doc_id", "item_id")
