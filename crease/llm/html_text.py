@@ -2,8 +2,8 @@
 
 A page becomes a tree in which every paragraph passes points for its length and commas on to
 its ancestors, fewer the further up.  An element's points are discounted by the share of its
-text that is in links.  The best element is the article, together with those of its siblings
-that score well or read like prose.  Parts that are never article text, such as menus,
+text that is in links.  The best element, or the <article> around it, is the article, together
+with those of its siblings that score well or read like prose.  Parts that are never article text, such as menus,
 forms, notices and comments, are left out wherever they stand.
 """
 
@@ -170,13 +170,16 @@ def main_text(html: str | None) -> str:
     tree = PageTree(html)
     _score(tree)
     inside = [e for e in tree.elements if not e.out and e.points > 0]
-    marked = [e for e in inside if e.name in ("article", "main")]  # the page says where its article is
-    best = max(marked or inside, key=lambda e: e.points * (1 - _density(e)), default=None)
+    best = max(inside, key=lambda e: e.points * (1 - _density(e)), default=None)
     if best is None:
         return ""
     least = best.points * (1 - _density(best)) / 5
+    around = best
+    while around is not None and around.name != "article":
+        around = around.parent
+    best = around or best  # the page says how far the article reaches
     kept = {best}
-    if best.parent is not None and best.name not in _CONTAINERS:
+    if best.parent is not None:
         for e in tree.elements:
             if e.parent is best.parent and not e.out and _density(e) < 0.3:
                 heading = len(e.name) == 2 and e.name[0] == "h"

@@ -15,7 +15,20 @@ PAGE = f"""<!DOCTYPE html><html><head><title>No</title><style>p{{}}</style><scri
 def test_keeps_the_article_only():
     prose = PROSE.strip()
     assert main_text(PAGE) == f"Dry grounds & seam {prose} Oneword next <b> é {prose} Last, one."
-    assert main_text(f"<article><h1>T</h1><p>Short</p></article><p>{PROSE}</p>") == "T Short"
+    assert main_text(f"<article><h1>T</h1><p>Short</p></article><p>{PROSE}</p>") == f"T Short {prose}"
+
+
+def test_story_beside_a_teaser_card():
+    prose, card = PROSE.strip(), '<article><a href="/x"><h3>No</h3><p>No, no</p></a></article>'
+    story = f"<div><h1>T</h1><p>{PROSE}</p><p>{PROSE}</p><p>{PROSE}</p></div>"
+    for page in (f"{card}{story}{card}", f"<main>{story}<section>{card}{card}</section></main>"):
+        assert main_text(f"<body>{page}</body>") == f"T {prose} {prose} {prose}"
+
+
+def test_story_in_several_articles():
+    prose, part = PROSE.strip(), f"<article><h2>T</h2><div><p>{PROSE}</p><p>{PROSE}</p></div></article>"
+    for outer in ("body", "main", "div"):
+        assert main_text(f"<{outer}>{part * 3}</{outer}>") == " ".join([f"T {prose} {prose}"] * 3)
 
 
 def test_odd_pages():
