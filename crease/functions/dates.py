@@ -59,7 +59,7 @@ def extract_year(c: Column | str) -> Column:
 def elapsed_days(start: Column | str, end: Column | str) -> Column:
     """Whole days from ``start`` to ``end``.  For dates this is the calendar difference;
     for timestamps it counts whole 24-hour periods."""
-    return F.datediff(_col(end), _col(start))
+    return F.timestamp_diff("DAY", _col(start), _col(end))
 
 
 def utc_date(ts: Column | str) -> Column:

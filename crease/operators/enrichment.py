@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import zlib
+from collections.abc import Callable, Iterator
+from datetime import datetime, timezone
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.operators.relational import broadcast_if_small
+from crease.sources.tables import cut_lineage, run_dir
 
 
 def canonicalize_values(
@@ -42,34 +48,51 @@ def canonicalize_values(
 REPLY_SCHEMA = "match_id long, fetched_at timestamp, http_status int, body string"
 
 
-def fetch_replies(requests: DataFrame, fetch: Callable, *, key: str = "match_id", args: tuple[str, ...] = ("latitude", "longitude", "request_epoch")) -> DataFrame:
-    """Call ``fetch(*args)`` once per request row on the executors and return its replies
-    in the stored-reply shape (``match_id, fetched_at, http_status, body``).
-
-    ``fetch`` returns ``(http_status, body)`` and must be idempotent: a retried task calls
-    it again.  A call that raises is recorded as status 599 with no body, so one failed
-    lookup never stops the run.  The replies are checkpointed to the shared folder at
-    once, so later steps never repeat the calls.  Concurrency is bounded by the number of
-    partitions of ``requests``.
+def fetch_replies(
+    requests: DataFrame,
+    fetch: Callable,
+    log_path: str | None = None,
+    *,
+    key: str = "match_id",
+    args: tuple[str, ...] = ("latitude", "longitude", "request_epoch"),
+) -> DataFrame:
+    """Call ``fetch(*args)`` once per ``key`` of ``requests`` on the executors and return its
+    replies in the stored-reply shape (``match_id, fetched_at, http_status, body``).
+
+    ``fetch`` returns ``(http_status, body)``.  A call that raises is recorded as status 599 with
+    no body, so one failed lookup never stops the run.  Every reply is written to the folder
+    ``log_path`` as it arrives, a small file for each request, and a task looks there before it
+    asks.  So a task that is tried again, or a run that is started again with the same folder,
+    repeats no call that was answered.  The folder, by default a fresh one under the shared
+    checkpoint folder, must be one that Python on the executors can write to.  Concurrency is
+    bounded by the number of partitions of ``requests``; speculative execution should be off, as
+    two copies of a task may ask at the same time.
     """
-    import datetime as dt
+    log = f"{log_path or run_dir(requests.sparkSession, 'lookup_log')}"
 
-    import pandas as pd
-
-    def call(batches):
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, folder = FileSystem.from_uri(log if "://" in log or log.startswith("file:") else f"file://{log}")
         for batch in batches:
-            out = []
-            for row in batch.itertuples(index=False):
-                values = [getattr(row, a) for a in args]
-                values = [None if (isinstance(v, float) and v != v) else v for v in values]
-                try:
-                    status, body = fetch(*values)
-                except Exception:
-                    status, body = 599, None
-                out.append((getattr(row, key), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), int(status), body))
-            yield pd.DataFrame(out, columns=["match_id", "fetched_at", "http_status", "body"])
-
-    replies = requests.select(key, *args).mapInPandas(call, REPLY_SCHEMA)
-    from crease.sources.tables import cut_lineage
-
-    return cut_lineage(replies)
+            replies = []
+            for request, *values in zip(*(batch[c].to_pylist() for c in (key, *args)), strict=True):
+                # Spread over folders, which stores and listings handle better than one large one.
+                path = f"{folder}/{zlib.crc32(str(request).encode()) % 1024:04d}/{request}.json"
+                if files.get_file_info(path).type == FileType.NotFound:
+                    try:
+                        status, body = fetch(*values)
+                    except Exception:
+                        status, body = 599, None
+                    reply = {"fetched_at": datetime.now(timezone.utc).isoformat(), "http_status": int(status), "body": body}
+                    files.create_dir(path.rpartition("/")[0])
+                    with files.open_output_stream(f"{path}.part") as out:
+                        out.write(json.dumps(reply).encode())
+                    files.move(f"{path}.part", path)  # a reply is there in full or not at all
+                with files.open_input_stream(path) as stored:
+                    reply = json.loads(stored.read())
+                replies.append((request, datetime.fromisoformat(reply["fetched_at"]), reply["http_status"], reply["body"]))
+            columns = zip(*replies, strict=True) if replies else [()] * 4
+            types = [pa.int64(), pa.timestamp("us", "UTC"), pa.int32(), pa.string()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["match_id", "fetched_at", "http_status", "body"])
+
+    asked = cut_lineage(requests.select(key, *args).dropDuplicates([key]), "requests")
+    return cut_lineage(asked.mapInArrow(call, REPLY_SCHEMA), "replies")

@@ -4,9 +4,10 @@ A plain ``Window.partitionBy(venue).orderBy(date)`` sorts every row of a venue i
 so parallelism is capped by the number of venues and one busy ground becomes the
 bottleneck.  These operators split the work instead:
 
-* rows are windowed only within ``(key, day)`` groups, which are small;
-* the sequential part runs over one row per ``(key, day)`` -- a table bounded by the
-  calendar, not by the data volume -- and is joined back.
+* gaps are windowed within ``(key, day)`` groups, which are small, and over one row per
+  ``(key, day)``, a table bounded by the calendar;
+* counts are taken within the partitions of a sorted table, and one number for each key and
+  partition is carried forward.
 
 The results equal those of the single-window formulation.
 """
@@ -18,7 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.functions.dates import elapsed_days
 from crease.operators.relational import all_not_null
+from crease.sources.tables import cut_lineage
 
 
 def _order_cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -73,44 +76,31 @@ def days_since_previous(
     gap = (
         F.when(~present, F.lit(default))
         .when(~F.col("_first_of_day"), F.lit(0))
-        .otherwise(F.coalesce(F.datediff(F.col(day), F.col("_prev_day")), F.lit(default)))
+        .otherwise(F.coalesce(elapsed_days("_prev_day", day), F.lit(default)))
     )
     return joined.withColumn(out, gap.cast("int")).drop(
         "_first_of_day", "_prev_day", "_day", *[f"_k_{k}" for k in keys]
     )
 
 
-def group_running_count(
-    df: DataFrame,
-    keys: Sequence[str],
-    day: str,
-    tiebreak: Sequence[str],
-    out: str,
-) -> DataFrame:
-    """1-based position of each row within its ``keys`` group, ordered by ``day`` (nulls
-    last) and then ``tiebreak``; null when a key is null.
+def group_running_count(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], out: str) -> DataFrame:
+    """1-based position of each row within its ``keys`` group in ``order_by`` order (nulls last);
+    null when a key is null.
 
-    Position = rows of the group on earlier days (a running sum over one row per day)
-    + position within the day.
+    Rows are sorted over the whole table, which cuts a large group into segments, one for each
+    sorted partition it reaches.  Rows are numbered within their segment, and the sizes of a
+    group's earlier segments are added, so no group has to fit one task.
     """
     keys = list(keys)
     present = all_not_null(keys)
-    in_day = F.row_number().over(Window.partitionBy(*keys, day, _spread(present, tiebreak)).orderBy(*_order_cols(tiebreak)))
-
-    per_day = df.where(present).groupBy(*keys, day).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy(F.col(day).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    per_day = per_day.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    per_day = per_day.withColumnRenamed(day, "_day")
-    for k in keys:
-        per_day = per_day.withColumnRenamed(k, f"_k_{k}")
-
-    marked = df.withColumn("_in_day", in_day)
-    cond = [marked[k] == per_day[f"_k_{k}"] for k in keys] + [marked[day].eqNullSafe(per_day["_day"])]
-    joined = marked.join(per_day, cond, "left")
-    position = F.when(present, F.col("_before") + F.col("_in_day"))
-    return joined.withColumn(out, position.cast("int")).drop(
-        "_in_day", "_before", "_day", *[f"_k_{k}" for k in keys]
-    )
+    rows = df.where(present).orderBy(*_order_cols([*keys, *order_by]))
+    rows = cut_lineage(rows.withColumns({"_segment": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}), "sorted")
+    sizes = rows.groupBy("_segment", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("_segment", *keys, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = rows.withColumn("_number", F.row_number().over(Window.partitionBy("_segment", *keys).orderBy("_place")))
+    counted = numbered.join(before, ["_segment", *keys]).withColumn(out, (F.col("_before") + F.col("_number")).cast("int"))
+    return counted.select(*df.columns, out).unionByName(df.where(~present).withColumn(out, F.lit(None).cast("int")))
 
 
 def with_global_position(df: DataFrame, order_by: Sequence[str | Column], out: str = "position") -> DataFrame:
@@ -122,8 +112,6 @@ def with_global_position(df: DataFrame, order_by: Sequence[str | Column], out: s
     offsets -- a distributed ``zipWithIndex`` with no single-task window.  The sorted data
     is checkpointed so that both passes see the same partitions.
     """
-    from crease.sources.tables import cut_lineage
-
     order = _order_cols(order_by)
     ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     ordered = cut_lineage(ordered)

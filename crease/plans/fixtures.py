@@ -186,7 +186,7 @@ def match_venue_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _current_matches(Tables(spark, data_dir))
     m = m.withColumn("_venue", F.when(F.col("match_date").isNotNull(), F.col("venue")))
     m = days_since_previous(m, ["_venue"], "match_date", ["id"], "days_since_last", default=None)
-    m = group_running_count(m, ["season", "_venue"], "match_date", ["id"], "match_in_season")
+    m = group_running_count(m, ["season", "_venue"], ["match_date", "id"], "match_in_season")
     return m.select("id", "venue", "season", "match_date", "days_since_last", "match_in_season")
 
 

@@ -74,7 +74,7 @@ def venue_usage(innings: DataFrame, tiebreak: list[str]) -> DataFrame:
     and raises the season count again -- the feature build's definition.
     """
     out = days_since_previous(innings, ["venue"], "match_date", tiebreak, "days_since_last", NO_PREVIOUS_MATCH_DAYS)
-    return group_running_count(out, ["season", "venue"], "match_date", tiebreak, "matches_this_season")
+    return group_running_count(out, ["season", "venue"], ["match_date", *tiebreak], "matches_this_season")
 
 
 USAGE_COLUMNS = ["id", "inning", "venue", "season", "match_date", "inning_score", "days_since_last", "matches_this_season"]

@@ -5,12 +5,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.functions.dates import offset_epoch_seconds, parse_mixed_dates
 from crease.functions.weather import METRIC_COLUMNS, OK_STATUS, first_hourly, hourly_length, hourly_metrics, reply_kind
-from crease.operators.enrichment import fetch_replies
+from crease.operators.enrichment import REPLY_SCHEMA, fetch_replies
 from crease.operators.profiling import write_side_table
 from crease.operators.relational import broadcast_if_small, keep_latest
 from crease.plans.common import Tables, first_stored_fixtures, score_innings, with_canonical_venue
@@ -112,20 +113,30 @@ def weather_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_requests(first_stored_fixtures(t.fixtures_with_position), t.stadiums, t.venue_aliases)
 
 
-def weather_live_lookup(spark: SparkSession, data_dir: str, fetch: Callable, replies_path: str | None = None) -> DataFrame:
+def weather_live_lookup(
+    spark: SparkSession, data_dir: str, fetch: Callable, replies_path: str | None = None, log_path: str | None = None
+) -> DataFrame:
     """Match-day weather of every match, asked of a live service where no usable value is stored.
 
     ``fetch(latitude, longitude, request_epoch)`` returns (HTTP status, body) and is called
-    once for each such match, on the executors (see :func:`fetch_replies`).  Its replies are
-    appended to ``replies_path``, if given, in the shape of the stored ones, so that a later
-    build finds them.  ``source`` is ``stored``, ``fetched`` or ``failed``.
+    once for each such match, on the executors (see :func:`fetch_replies`, also for
+    ``log_path``).  Its replies are appended to the table ``replies_path``, if given, in the shape
+    of the stored ones.  A later run that is given the same table reads them, so it asks for
+    failed matches only.  ``source`` is ``stored``, ``fetched`` or ``failed``.
     """
     t = Tables(spark, data_dir)
-    stored = cut_lineage(match_weather(spark, data_dir).drop("looked_up"), "stored_weather")
+    known = t.weather_responses.select("match_id", "fetched_at", "http_status", "body")
+    if replies_path and (earlier := stored_replies(spark, replies_path)) is not None:
+        # Fetched because nothing of use was stored, so they count as later than that.
+        usable = weather_by_match(known).where(F.coalesce(*METRIC_COLUMNS).isNotNull()).select("match_id")
+        earlier = earlier.join(usable, "match_id", "left_anti").where(F.col("http_status") == OK_STATUS)
+        known = known.join(earlier.select("match_id"), "match_id", "left_anti").unionByName(earlier)
+    weather = weather_by_match(known).drop("fetched_at")
+    stored = cut_lineage(t.fixtures.select(F.col("id").alias("match_id")).distinct().join(weather, "match_id", "left"), "stored_weather")
     usable = F.coalesce(*METRIC_COLUMNS).isNotNull()
     requests = lookup_requests(first_stored_fixtures(t.fixtures_with_position), t.stadiums, t.venue_aliases)
     asked = requests.join(stored.where(~usable).select("match_id"), "match_id", "left_semi")
-    replies = fetch_replies(asked, fetch)
+    replies = fetch_replies(asked, fetch, log_path)
     if replies_path:
         replies.write.mode("append").parquet(replies_path)
     ok = F.col("http_status") == OK_STATUS
@@ -134,6 +145,16 @@ def weather_live_lookup(spark: SparkSession, data_dir: str, fetch: Callable, rep
     return stored.where(usable).select("match_id", F.lit("stored").alias("source"), *METRIC_COLUMNS).unionByName(fetched)
 
 
+def stored_replies(spark: SparkSession, path: str) -> DataFrame | None:
+    """The replies that earlier runs appended to ``path``; none before the first run."""
+    try:
+        return spark.read.schema(REPLY_SCHEMA).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
+
+
 def innings_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Innings scores (of matches with a sheet) with their match's weather values.
 

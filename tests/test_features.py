@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from crease.operators.enrichment import fetch_replies
 from crease.plans import features
 from crease.plans.common import Tables
 from crease.plans.innings import feature_rebuild_changes
@@ -95,3 +96,33 @@ def test_live_lookup_asks_only_for_what_is_missing(spark, made_up, tmp_path):
         i: ("failed", None, None) for i in (4, 5, 6)
     }
     assert {r.match_id for r in spark.read.parquet(path).collect()} == {2, 4, 5, 6}
+    # A second run reads what the first one fetched and asks for failed matches only.
+    again = {r.match_id: (r.source, r.match_temp, r.match_humidity) for r in weather_live_lookup(spark, made_up, fetch, path).collect()}
+    assert again == got | {2: ("stored", *got[2][1:])}
+    assert sorted(r.match_id for r in spark.read.parquet(path).collect()) == [2, 4, 4, 5, 5, 6, 6]
+
+
+def test_lookups_that_break_off_are_not_repeated(spark, tmp_path):
+    asked = tmp_path / "asked"
+
+    def fetch(latitude, epoch):
+        with open(asked, "a") as f:
+            f.write(f"{latitude} {epoch!r}\n")
+        if latitude == 5 and len(asked.read_text().split("\n")) < 12:
+            raise SystemExit("the worker is lost")  # not an answer, so nothing is written
+        if latitude == 3:
+            raise TimeoutError
+        return 200, f"reply {latitude}"
+
+    requests = spark.createDataFrame([(i, i, 10 + i if i % 2 else None) for i in range(8)] + [(1, 1, 11)], "match_id long, latitude int, request_epoch long")
+    lookup = lambda: fetch_replies(requests.coalesce(1), fetch, f"{tmp_path}/log", args=("latitude", "request_epoch"))
+    for _ in range(8):
+        try:
+            replies = lookup().collect()
+            break
+        except Exception:
+            continue
+    lines = asked.read_text().splitlines()
+    assert {(r.match_id, r.http_status, r.body) for r in replies} == {(i, 599, None) if i == 3 else (i, 200, f"reply {i}") for i in range(8)}
+    assert all(lines.count(x) == 1 for x in lines if not x.startswith("5 ")) and lines.count("5 15") > 1
+    assert {x.split(" ", 1)[1] for x in lines} == {"None", "11", "13", "15", "17"}
