@@ -6,10 +6,10 @@ each bin in turn, so that every coordinate of the sketch is filled however few s
 there are, and the estimate concentrates.  Bands of coordinates give candidate pairs, which
 are confirmed on the full sets.
 
-Documents with the same set are one class and compared once.  In a band's bucket each class
-is paired with the bucket's centre and with two more members, never with all others, so the
-pairs grow in proportion to the corpus.  The two differ from band to band; a pair at the
-threshold shares a bucket with probability 1 - (1 - 0.75 ** ROWS) ** BANDS = 0.999995.
+Documents with the same set are one class and compared once.  In a band's bucket of more than
+``COVERED`` classes each one is paired with the bucket's centre only, so the pairs grow in
+proportion to the corpus.  A pair at the threshold shares a bucket with probability
+1 - (1 - 0.75 ** ROWS) ** BANDS = 0.999995.
 
 That leaves pairs open in buckets of more than ``COVERED`` classes.  Classes of such buckets
 are joined on their rarest shingles: two sets at the threshold must share one of them, so
@@ -132,22 +132,14 @@ def candidate_pairs(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     The centre of a bucket is the class that meets most others over all bands: where many
     texts are edited copies of one, that is the one they are all closest to.
     """
-    following = F.concat(F.slice("buckets", 2, BANDS - 1), F.slice("buckets", 1, 1))
-    rows = (
-        sketches.where("n_shingles > 0")
-        .dropDuplicates(["class"])
-        .select("class", F.explode(F.arrays_zip("buckets", following.alias("following"))).alias("bucket"))
-        .select("class", F.col("bucket.buckets").alias("bucket"), "bucket.following")
-    )
+    rows = sketches.where("n_shingles > 0").dropDuplicates(["class"]).select("class", F.explode("buckets").alias("bucket"))
     # Stored first, so that the joins are split where very many classes share a bucket.
     several = cut_lineage(rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "several")
     rows = cut_lineage(rows.join(several, "bucket"), "shared_buckets")
     company = rows.groupBy("class").agg(F.sum("n").alias("company"))
-    order = F.struct("following", "class")
+    centre = F.array(F.max_by("class", F.struct("company", "class")))
     chosen = rows.join(company, "class").groupBy("bucket").agg(
-        F.array_distinct(
-            F.array(F.max_by("class", F.struct("company", "class")), F.min_by("class", order), F.max_by("class", order))
-        ).alias("chosen")
+        F.when(F.max("n") > COVERED, centre).otherwise(F.array(F.min("class"), F.max("class"))).alias("chosen")
     )
     pairs = rows.join(cut_lineage(chosen, "chosen"), "bucket").select(F.col("class").alias("a"), F.explode("chosen").alias("b")).where("a != b")
     pairs = pairs.groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).agg(F.count(F.lit(1)).alias("met"))
@@ -258,11 +250,11 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     rows = cut_lineage(rows, "rows")
     first = F.min_by(F.struct("row", "copies"), F.struct(F.col("id").isNull(), "id", "row")).alias("first")
     kept = rows.where("group is not null").groupBy("group").agg(first).select("first.*")
-    kept = cut_lineage(kept.union(rows.where("group is null").select("row", "copies")), "kept").withColumnRenamed("row", "_row")
-    docs = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    single = docs.join(kept.where("copies = 1"), "_row", "left_semi")
-    repeated = docs.join(kept.where("copies > 1"), "_row", "left_semi").dropDuplicates(["_row"])  # each task drops its own first
-    return single.unionByName(repeated).drop("_row")
+    kept = cut_lineage(kept.union(rows.where("group is null").select("row", "copies")), "kept")
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.struct("*").alias("doc"))
+    single = docs.join(kept.where("copies = 1"), "row", "left_semi")
+    repeated = docs.join(kept.where("copies > 1"), "row", "left_semi").dropDuplicates(["row"])  # each task drops its own first
+    return single.union(repeated).select("doc.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
