@@ -13,14 +13,16 @@ has a row for every byte.  Here only sampled suffixes are sorted:
    the anchor are sorted: a merge sort whose comparisons find the common extension by binary
    search over polynomial prefix hashes and confirm it on the bytes.  Neighbours in that
    order give the longest extension to each side, and so the repeated windows.
-4. If no single neighbour accounts for both sides, or a group is too large to sort in one
-   task, the remaining windows are compared by a 128-bit digest, grouped by Spark.
+4. A group that is too large to sort in one task is cut up by where its windows lie around the
+   anchor.  Windows that lie alike share more bytes, which makes smaller groups of them.
+5. If no single neighbour accounts for both sides, the windows left are compared by a 128-bit
+   digest, grouped by Spark.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cmp_to_key
+from functools import cmp_to_key, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +39,8 @@ WINDOW = 400
 SHARED = 200
 #: Bytes whose hash ranks the possible anchors of a window.
 GRAM = 16
-#: Distinct surroundings of an anchor that one task sorts; larger groups go by digest.
-SORT_LIMIT = 2_000
+#: Distinct surroundings of an anchor that one task sorts; larger groups are cut into so many parts.
+SORT_LIMIT, PARTS = 2_000, 8
 
 _REACH = WINDOW - SHARED + 1
 _BLOCK = 1 << 20  # windows hashed at a time, so that long texts need little memory
@@ -46,6 +48,7 @@ _POSITION = np.uint64((1 << 21) - 1)
 
 _SEEDS = "row long, shared long, context long, anchor int, first int, last int"
 _SEGMENTS = "shared long, crowded boolean, row long, anchor int, first int, segment binary"
+_PARTS = "shared long, context long, low int, high int, row long, anchor int, first int, segment binary"
 _FOUND = "row long, start int, stop int, digest binary"
 
 
@@ -186,10 +189,51 @@ def _sort_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _record_batch(repeated_windows(members.as_py()), _FOUND)
 
 
-def _all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Segments cut by how many bytes their windows have before the anchor, ``low`` to ``high``.
+
+    All windows of a part hold the bytes between, so equal ones are in groups that share those."""
     for batch in batches:
-        for member in batch.to_pylist():
-            yield _record_batch(list(_windows(member, member["first"], member["first"] + len(member["segment"]))), _FOUND)
+        rows, size = [], 0
+        for m in batch.to_pylist():
+            data, back = m["segment"], m["anchor"] - m["first"]
+            least = back - (len(data) - WINDOW)
+            step = -(-(m["high"] - m["low"] + 1) // PARTS)
+            for low in range(m["low"], m["high"] + 1, step):
+                high = min(low + step - 1, m["high"])
+                a, b = max(low, least), min(high, back)
+                if a <= b:
+                    part = data[back - b : back - a + WINDOW]
+                    shared = xxhash.xxh3_64_intdigest(data[back - low : back + WINDOW - high], seed=low)
+                    context = xxhash.xxh3_64_intdigest(part, seed=a)
+                    hashes = dict(zip(("shared", "context"), np.array([shared, context], np.uint64).view(np.int64).tolist(), strict=True))
+                    rows.append({**m, **hashes, "low": low, "high": high, "first": m["anchor"] - b, "segment": part})
+                    size += len(part)
+            if size > 16 << 20:
+                yield _record_batch(rows, _PARTS)
+                rows, size = [], 0
+        yield _record_batch(rows, _PARTS)
+
+
+def _divided(crowded: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The groups of ``crowded`` segments cut into groups that one task can sort, and the spans
+    of parts that were found to repeat as a whole on the way.
+
+    With every turn, members of a group agree in more bytes, until they are equal."""
+    small, whole = [], []
+    crowded = crowded.withColumns({"low": F.lit(0), "high": F.lit(WINDOW - SHARED)})
+    while not crowded.isEmpty():
+        parts = crowded.select("row", "anchor", "first", "segment", "low", "high").mapInArrow(_divide, _PARTS)
+        parts = cut_lineage(parts.withColumn("place", F.xxhash64("row", "anchor", "first")), "parts")
+        contexts = parts.groupBy("shared", "context").agg(F.count(F.lit(1)).alias("copies"), F.min("place").alias("place"))
+        contexts = cut_lineage(contexts, "part_contexts")
+        again = parts.join(contexts.where("copies > 1").select("shared", "context"), ["shared", "context"], "left_semi")
+        whole.append(again.select("row", F.col("first").alias("start"), (F.col("first") + F.octet_length("segment")).alias("stop")))
+        crowds = cut_lineage(contexts.groupBy("shared").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1"), "part_crowds")
+        edges = cut_lineage(parts.join(contexts.drop("copies"), ["shared", "context", "place"]).join(crowds, "shared"), "part_edges")
+        small.append(edges.where(F.col("contexts") <= SORT_LIMIT).select("shared", "row", "anchor", "first", "segment"))
+        crowded = edges.where(F.col("contexts") > SORT_LIMIT)
+    return small, whole
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
@@ -218,16 +262,13 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     )
     segments = texts.join(edges, "row").mapInArrow(_cut_segments, _SEGMENTS).dropDuplicates(["shared", "row", "first"])
     segments = cut_lineage(segments, "segments")
-    groups = (
-        segments.where("not crowded")
-        .groupBy("shared")
-        .agg(F.collect_list(F.struct("row", "anchor", "first", "segment")).alias("members"))
-    )
-    found = groups.select("members").mapInArrow(_sort_groups, _FOUND)
-    found = cut_lineage(found.union(segments.where("crowded").mapInArrow(_all_windows, _FOUND)), "windows")
+    small, parts = _divided(segments.where("crowded"))
+    lists = [segments.where("not crowded").select("shared", "row", "anchor", "first", "segment"), *small]
+    groups = [x.groupBy("shared").agg(F.collect_list(F.struct("row", "anchor", "first", "segment")).alias("members")) for x in lists]
+    found = cut_lineage(reduce(DataFrame.union, groups).select("members").mapInArrow(_sort_groups, _FOUND), "windows")
     digests = found.where("digest is not null")
     repeated = cut_lineage(digests.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated")
-    spans = whole.union(found.where("digest is null").select("row", "start", "stop")).union(
+    spans = reduce(DataFrame.union, parts, whole).union(found.where("digest is null").select("row", "start", "stop")).union(
         digests.join(repeated, "digest", "left_semi").select("row", "start", "stop")
     )
     return spans.distinct().groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
