@@ -1,5 +1,9 @@
 """Main text of pages written for the test."""
 
+import re
+import time
+
+import pytest
 from crease.llm.html_text import extract_text, main_text
 
 PROSE = "Grounds dry out late in the season, and seamers, oddly, get less help. " * 3
@@ -45,3 +49,30 @@ def test_extract_keeps_other_columns(spark):
     found = extract_text(pages).collect()
     assert [(r.page_id, r.url, len(r.text) > 0) for r in found] == [(1, "u", True), (1, "u", True), (None, None, False)]
     assert extract_text(pages.limit(0)).columns == ["page_id", "url", "text"]
+
+
+STORY = "<p>The ground was wet, the toss late, and the first over was slow, as many had feared.</p>"
+LINE = re.sub("<.*?>", "", STORY)
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f'<body><div class="content has-sidebar">{STORY * 2}</div></body>', f"{LINE} {LINE}"),
+        (f"<body><form action='/'><input><div>{STORY * 2}</div></form></body>", f"{LINE} {LINE}"),
+        (f"<body>{LINE}<br>{LINE}</body>", f"{LINE} {LINE}"),
+        (f"<body><div><div>{STORY * 2}</div></div><div><div>{STORY}</div></div></body>", f"{LINE} {LINE} {LINE}"),
+        (f'<body><article><div class="post-header"><h1>Title</h1></div>{STORY}</article></body>', f"Title {LINE}"),
+        (f'<body><div>{STORY}<p class="share-price">It rose, then fell.</p></div></body>', f"{LINE} It rose, then fell."),
+        (f'<body><div>{STORY}</div><div class="comments">{STORY * 9}</div><form><p>Your name, please</p></form></body>', LINE),
+    ],
+)
+def test_names_do_not_overrule_the_text(page, text):
+    assert main_text(page) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a "', "<i></b>", "<b><div><i></b>", "<!--", "<p", "&lt;<", "<script>"])
+def test_long_malformed_pages_take_little_time(part):
+    start = time.process_time()
+    main_text(f"<body>{STORY}{part * (1_000_000 // len(part))}")
+    assert time.process_time() - start < 30
