@@ -160,12 +160,13 @@ def release_orphans(held: DataFrame, fixtures: DataFrame) -> tuple[DataFrame, Da
 ORPHAN_COLUMNS = ["match_id", "inning", "over", "ball", "total_runs", "ingested_at"]
 
 
-def orphan_deliveries_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balls whose match id has no match sheet, written to their own table; a later run
-    passes that table to :func:`release_orphans` with the new sheets."""
+def orphan_deliveries_quarantine(spark: SparkSession, data_dir: str, held_path: str | None = None) -> DataFrame:
+    """Balls whose match id has no match sheet, written to their own table (``held_path``, or a
+    fresh one in the shared folder).  When new sheets arrive, :func:`release_orphans` parts that
+    table into balls that can go on and balls that stay."""
     t = Tables(spark, data_dir)
     _, held = split_orphans(t.deliveries, t.fixtures)
-    stored = write_side_table(held, f"{run_dir(spark, 'orphan_deliveries')}/held")
+    stored = write_side_table(held, held_path or f"{run_dir(spark, 'orphan_deliveries')}/held")
     return stored.select(*ORPHAN_COLUMNS)
 
 

@@ -19,6 +19,7 @@ from crease.plans.common import (
     with_match_date,
 )
 from crease.sources.tables import run_dir
+from crease.streaming.keyed_table import put_rows, read_current
 
 #: Numeric match-sheet columns that are averaged and mean-filled.
 NUMERIC_SHEET_COLUMNS = ("season", "dl_applied", "win_by_runs", "win_by_wickets")
@@ -131,14 +132,26 @@ def merge_latest(current: DataFrame | None, updates: DataFrame, key: str = "id",
     return keep_latest(rows, [key], [version])
 
 
-def fixtures_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current match sheet per id (latest issue wins), written as a table keyed by id.
+def upsert_latest(updates: DataFrame, path: str, key: str = "id", version: str = "updated_at") -> DataFrame:
+    """Merge ``updates`` into the keyed table at ``path``, which is made if there is none, and
+    return the table.  Only rows that are new or newer than the stored ones are written."""
+    newest, current = merge_latest(None, updates, key, version), read_current(updates.sparkSession, path)
+    if current is not None:
+        stored = current.select(F.col(key).alias("_key"), F.col(version).alias("_version"))
+        newest = newest.join(stored, F.col(key) == F.col("_key"), "left").where(F.col("_key").isNull() | (F.col(version) > F.col("_version")))
+        newest = newest.drop("_key", "_version")
+    put_rows(path, [key], newest)
+    return read_current(updates.sparkSession, path)
 
-    A later run passes the stored table as ``current`` to :func:`merge_latest` with the
-    new sheet rows.
+
+def fixtures_latest_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """The current match sheet per id (latest issue wins), kept as a table at ``table_path``.
+
+    Later runs with the same path merge new sheet rows into it; without one, a fresh table is
+    made in the shared folder.
     """
-    f = Tables(spark, data_dir).fixtures.select(*FIXTURE_COLUMNS)
-    return write_side_table(merge_latest(None, f), f"{run_dir(spark, 'fixtures_current')}/current")
+    sheets = Tables(spark, data_dir).fixtures.select(*FIXTURE_COLUMNS)
+    return upsert_latest(sheets, table_path or f"{run_dir(spark, 'fixtures_current')}/current").select(*FIXTURE_COLUMNS)
 
 
 def fixtures_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
-"""A Parquet table kept current by micro-batches, one row per key.
+"""A Parquet table kept current by batches of changed rows, one row per key.
 
-Each micro-batch of a streaming query is merged into the table with ``foreachBatch``:
-rows of the batch replace the stored rows with the same key.  Every merge writes a new
-version of the table as the partition ``version=<batch id>``; readers take the highest
-version.  A batch that is replayed after a failure rewrites its own version from the
-same previous version, so each batch takes effect exactly once, and the streaming
-checkpoint records which batches are done.  No external table format is needed.
+Every batch is written once, as the folder ``rows/version=<number>``, and costs what it holds
+itself, however large the table is.  A small marker in ``done`` follows when the batch is there in
+full.  The current table is the last row of each key among the marked batches.  A batch that is
+replayed after a failure replaces its own folder, so each takes effect exactly once.
+
+Rows that later ones replaced stay on disk; to be rid of them, write the current table elsewhere
+and go on from there.  No external table format is needed.
 """
 
 from __future__ import annotations
@@ -16,59 +17,41 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.operators.relational import keep_latest
+
 VERSION = "version"
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest version of the table at ``path``, or None before the first merge."""
+def _done(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    latest = stored.agg(F.max(VERSION)).first()[0]
-    if latest is None:
-        return None
-    return stored.where(F.col(VERSION) == F.lit(latest)).drop(VERSION)
+        return spark.read.parquet(f"{path}/done")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
 
 
-def _previous(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    prior = stored.where(F.col(VERSION) < F.lit(batch_id))
-    latest = prior.agg(F.max(VERSION)).first()[0]
-    if latest is None:
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None before the first batch."""
+    done = _done(spark, path)
+    if done is None:
         return None
-    return prior.where(F.col(VERSION) == F.lit(latest)).drop(VERSION)
-
-
-def replace_by_key(current: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``updates`` replace rows of ``current`` with the same key (null equal to
-    null); other stored rows stay."""
-    if current is None:
-        return updates
-    cond = [current[k].eqNullSafe(updates[k]) for k in keys]
-    kept = current.join(updates.select(*keys), cond, "left_anti")
-    return kept.unionByName(updates)
-
+    rows = spark.read.parquet(f"{path}/rows").join(done.select(VERSION), VERSION, "left_semi")
+    return keep_latest(rows, done.first()["keys"], [VERSION]).drop(VERSION)
 
-def merge_batch(
-    path: str,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None,
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function merging each batch into the keyed table at ``path``.
 
-    ``combine(current, batch)`` gives the new table; by default batch rows replace the
-    stored rows of their key.
-    """
-    combine = combine or (lambda current, batch: replace_by_key(current, batch, keys))
+def put_rows(path: str, keys: Sequence[str], rows: DataFrame, version: int | None = None) -> None:
+    """Put ``rows``, one for each key, in place of those with the same ``keys`` (null equal to
+    null), as the batch ``version``, by default the next one."""
+    spark = rows.sparkSession
+    if version is None:
+        done = _done(spark, path)
+        version = 0 if done is None else done.agg(F.max(VERSION)).first()[0] + 1
+    rows.write.mode("overwrite").parquet(f"{path}/rows/{VERSION}={version}")
+    marker = spark.createDataFrame([(list(keys),)], "keys array<string>").coalesce(1)
+    marker.write.mode("overwrite").parquet(f"{path}/done/{VERSION}={version}")
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        merged = combine(_previous(spark, path, batch_id), batch)
-        target = f"{path}/{VERSION}={batch_id}"
-        merged.write.mode("overwrite").parquet(target)
 
-    return run
+def merge_batch(path: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that puts each batch into the keyed table at ``path``."""
+    return lambda batch, batch_id: put_rows(path, keys, batch, batch_id)

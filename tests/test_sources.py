@@ -196,3 +196,17 @@ def test_workbook_numbers_are_read_strictly(spark):
     files = spark.createDataFrame([("a.xlsx", dt.datetime(2020, 1, 1), make_workbook(rows))], "file_name string, modified_at timestamp, content binary")
     got = [(r.stadium, r.year, r.latitude, r.longitude) for r in workbook_rows(files).orderBy("row_number").collect()]
     assert got == [("A", None, None, 3.0), ("B", 2019, 10.0, None)]
+
+
+def test_grounds_of_a_folder_of_workbooks(spark, tmp_path):
+    from crease.plans.files import ground_sheet
+
+    (tmp_path / "north").mkdir()
+    (tmp_path / "a.xlsx").write_bytes(make_workbook([["Stadium", "Year", "City"], *(["Ground", 2000 + i, "x"] for i in range(25_000))]))
+    (tmp_path / "north" / "b.xlsx").write_bytes(make_workbook([["Year", "Stadium", "Seats"], [2001, "Ground", 5], [2001, "Other", 7]]))
+    grounds, further = ground_sheet(spark, str(tmp_path))
+    assert further == ["seats"] and grounds.count() == 25_001
+    assert grounds.where("stadium = 'Other'").first().seats == 7
+    (tmp_path / "c.xlsx").write_bytes(b"not a workbook")
+    with pytest.raises(ValueError, match="c.xlsx is not a readable workbook"):
+        ground_sheet(spark, str(tmp_path))
