@@ -14,6 +14,7 @@ most ``TILE`` vectors whatever its size.  Equal vectors are one row, with their
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +90,43 @@ def _compare_tiles(axes: np.ndarray, threshold: float):
     return compare
 
 
+def _links(classes: DataFrame, length: int, threshold: float) -> DataFrame:
+    """``node``, its ``links`` and a ``root`` it is linked with, from comparing all ``classes`` (node,
+    copies, vector) of one length; a node may have several rows."""
+    axes = np.eye(length)
+    if classes.count() > 1:
+        unit = Normalizer(inputCol="whole", outputCol="unit").transform(classes.select(array_to_vector("vector").alias("whole")))
+        fitted = PCA(k=length, inputCol="unit", outputCol="turned").fit(unit)
+        axes = fitted.pc.toArray()
+
+    # Where a vector lies on the first axis, in cells as wide as linked vectors lie apart at most.
+    width = math.sqrt(2 - 2 * threshold) + _SLACK
+    first = [float(x) for x in axes[:, 0]]
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, y: s + y * y))
+    along = F.aggregate(F.zip_with("vector", F.array(*map(F.lit, first)), lambda x, y: x * y), F.lit(0.0), lambda s, y: s + y) / norm
+    dealt = classes.withColumn("cell", F.floor(along / width).cast("int"))
+    counts = {r["cell"]: -(-r["count"] // TILE) for r in dealt.groupBy("cell").count().collect()}
+    tiles = F.create_map(*[F.lit(x) for pair in counts.items() for x in pair])
+    here, after, before = (F.coalesce(tiles[F.col("cell") + k], F.lit(0)) for k in (0, 1, -1))
+    own = F.pmod(F.col("node"), here).cast("int")
+    span = lambda n: F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    task = lambda cell, a, next_cell, b, second: F.struct(
+        cell.alias("cell"), a.cast("int").alias("a"), next_cell.alias("next"), b.cast("int").alias("b"), second.alias("second")
+    )
+    cell = F.col("cell")
+    tasks = F.concat(
+        F.transform(span(here), lambda q: task(cell, F.least(own, q), cell, F.greatest(own, q), own > q)),
+        F.transform(span(after), lambda q: task(cell, own, cell + 1, q, F.lit(False))),
+        F.transform(span(before), lambda q: task(cell - 1, q, cell, own, F.lit(True))),
+    )
+    return (
+        dealt.select("node", "copies", "vector", F.explode(tasks).alias("task"))
+        .select("node", "copies", "vector", "task.*")
+        .groupBy("cell", "a", "next", "b")
+        .applyInArrow(_compare_tiles(axes, threshold), "node long, links long, root long")
+    )
+
+
 def near_duplicate_vectors(
     vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", threshold: float = THRESHOLD
 ) -> DataFrame:
@@ -96,55 +134,19 @@ def near_duplicate_vectors(
 
     Returns for each row the id, ``n_links`` (other rows linked directly), ``component_id``
     (the smallest id reachable by links) and ``kept``, true if that is its own.  Vectors that
-    are null, zero, or hold a null or non-finite component link with nothing, and so do those
-    of another length than most.  Equal rows are linked like any equal vectors; a null id
-    counts as larger than others.  Other columns are not read.
+    are null, zero, or hold a null or non-finite component link with nothing.  Vectors of different
+    lengths are compared apart, a pass of jobs for each length.  Equal rows are linked like any
+    equal vectors; a null id counts as larger than others.  Other columns are not read.
     """
     vector = F.col(vector_column).cast("array<double>")
     usable = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists(vector, lambda x: x != 0)
     rows = vectors.select(F.col(id_column).alias("id"), vector.alias("vector"), F.coalesce(usable, F.lit(False)).alias("usable"))
-    sizes = rows.where("usable").groupBy(F.size("vector").alias("size")).count()
-    common = sizes.orderBy(F.desc("count"), "size").first()
-    length = common["size"] if common else 0
-    rows = rows.withColumn("node", F.when(F.col("usable") & (F.size("vector") == length), F.xxhash64("vector")))
+    rows = rows.withColumn("node", F.when(F.col("usable"), F.xxhash64("vector")))
     classes = rows.where("node is not null").groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector"))
     classes = cut_lineage(classes, "vectors")
-
-    axes = np.eye(length)
-    if classes.count() > 1:
-        unit = Normalizer(inputCol="whole", outputCol="unit").transform(classes.select(array_to_vector("vector").alias("whole")))
-        fitted = PCA(k=length, inputCol="unit", outputCol="turned").fit(unit)
-        axes = fitted.pc.toArray()
-
-    # Where a vector lies on the first axis, in cells as wide as linked vectors lie apart at most.
-    width = math.sqrt(2 - 2 * threshold) + _SLACK
-    first = [float(x) for x in axes[:, 0]] if length else []
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, y: s + y * y))
-    along = F.aggregate(F.zip_with("vector", F.array(*map(F.lit, first)), lambda x, y: x * y), F.lit(0.0), lambda s, y: s + y) / norm
-    dealt = classes.withColumn("cell", F.floor(along / width).cast("int"))
-    counts = {r["cell"]: -(-r["count"] // TILE) for r in dealt.groupBy("cell").count().collect()}
-    if not counts:
-        links = rows.select(F.col("node"), F.lit(0).cast("long").alias("links"), F.col("node").alias("root")).limit(0)
-    else:
-        tiles = F.create_map(*[F.lit(x) for pair in counts.items() for x in pair])
-        here, after, before = (F.coalesce(tiles[F.col("cell") + k], F.lit(0)) for k in (0, 1, -1))
-        own = F.pmod(F.col("node"), here).cast("int")
-        span = lambda n: F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-        task = lambda cell, a, next_cell, b, second: F.struct(
-            cell.alias("cell"), a.cast("int").alias("a"), next_cell.alias("next"), b.cast("int").alias("b"), second.alias("second")
-        )
-        cell = F.col("cell")
-        tasks = F.concat(
-            F.transform(span(here), lambda q: task(cell, F.least(own, q), cell, F.greatest(own, q), own > q)),
-            F.transform(span(after), lambda q: task(cell, own, cell + 1, q, F.lit(False))),
-            F.transform(span(before), lambda q: task(cell - 1, q, cell, own, F.lit(True))),
-        )
-        links = (
-            dealt.select("node", "copies", "vector", F.explode(tasks).alias("task"))
-            .select("node", "copies", "vector", "task.*")
-            .groupBy("cell", "a", "next", "b")
-            .applyInArrow(_compare_tiles(axes, threshold), "node long, links long, root long")
-        )
+    lengths = sorted(r[0] for r in classes.select(F.size("vector")).distinct().collect())
+    links = [_links(classes.where(F.size("vector") == length), length, threshold) for length in lengths]
+    links = reduce(DataFrame.union, links, rows.sparkSession.createDataFrame([], "node long, links long, root long"))
     links = cut_lineage(links, "links")
     groups = connected_components(links.selectExpr("node as a", "root as b"))
     near = links.groupBy("node").agg(F.sum("links").alias("links")).join(groups, "node", "left")

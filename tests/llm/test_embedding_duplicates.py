@@ -9,8 +9,12 @@ from crease.llm import embedding_duplicates
 
 def brute_force(vectors):
     n = len(vectors)
-    good = [v is not None and len(v) == 8 and None not in v and np.isfinite(v).all() and any(v) for v in vectors]
-    unit = np.array([np.array(v, float) / np.linalg.norm(v) if g else np.zeros(8) for v, g in zip(vectors, good)])
+    good = [v is not None and None not in v and np.isfinite(v).all() and any(v) for v in vectors]
+    # Each length has its own dimensions, so that vectors of different lengths are at right angles.
+    unit, lengths = np.zeros((n, 99)), sorted({len(v) for v, g in zip(vectors, good) if g})
+    for i in np.flatnonzero(good):
+        at = sum(k for k in lengths if k < len(vectors[i]))
+        unit[i, at : at + len(vectors[i])] = np.array(vectors[i]) / np.linalg.norm(vectors[i])
     linked = unit @ unit.T >= embedding_duplicates.THRESHOLD
     np.fill_diagonal(linked, False)
     group = np.arange(n)
@@ -31,6 +35,7 @@ def test_links_match_all_pairs(spark, monkeypatch, tile):
     vectors = [[float(x) for x in v] for v in near]
     vectors += [vectors[0]] * 3 + [[2 * x for x in vectors[0]]]
     vectors += [None, [0.0] * 8, [1.0] * 7 + [None], [float("nan")] * 8, [float("inf")] * 8, [1.0, 2.0], []]
+    vectors += [[1.0, 2.0], [2.0, 4.1], [2.0, -1.0], [3.0], *(v[:5] for v in vectors[:30])]
     rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>").withColumn("node", F.lit(0))
     got = sorted(map(tuple, embedding_duplicates.near_duplicate_vectors(rows).collect()))
     assert got == brute_force(vectors)
