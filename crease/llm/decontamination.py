@@ -3,23 +3,25 @@
 All runs of three words of every item serve as seeds, however common they are: in an edited
 copy that is itself repeated, the seeds left whole are the common ones.  Where a document
 holds a seed, the passage around it is aligned with the item by Smith-Waterman over words, so
-that inserted, dropped and replaced words cost a little and do not hide the copy.
+that inserted, dropped and replaced words cost a little and do not hide the copy.  Items of
+one length that meet a document at the same place are compared together, so a wording that
+thousands of items share costs little more than a rare one.
 
-The benchmark is taken in blocks of bounded size, each held by every task while all
-documents pass by, so its size does not matter.
+The benchmark is taken in blocks of bounded size.  Each is gathered once, then held by every
+task while all documents pass by; results are stored between blocks, so neither the driver
+nor a task holds two of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.sources.tables import read_table
+from crease.sources.tables import cut_lineage, read_table
 
 #: Words in a seed.
 SEED = 3
@@ -27,6 +29,8 @@ SEED = 3
 SCORE = 0.5
 #: Characters of benchmark text held at a time.
 BLOCK_CHARACTERS = 20_000_000
+#: Places of seeds, or cells of an alignment row, worked on together.
+LOT = 1_000_000
 
 _MATCH, _OTHER, _GAP = 2, -1, -1
 _MARKS = b".,;:!?\"'()[]"
@@ -37,20 +41,25 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(None, _MARKS).split()
 
 
-def alignment(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
-    """The Smith-Waterman score of two lists of words, as a share of the score of an exact
-    copy, and where in ``passage`` the alignment ends."""
+def spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The ranges ``first[i]`` to ``first[i] + count[i]``, one after another."""
+    return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+
+
+def alignments(items: np.ndarray, passage: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The Smith-Waterman scores of lists of words (the rows of ``items``) with one passage, as
+    shares of the score of an exact copy, and where in ``passage`` each alignment ends."""
     steps = np.arange(len(passage) + 1) * -_GAP
-    row = np.zeros(len(passage) + 1, np.int64)
-    best, end = 0, 0
-    for word in item:
+    row = np.zeros((len(items), len(passage) + 1), np.int64)
+    best, end = np.zeros((2, len(items)), np.int64)
+    for word in items.T:
         new = np.maximum(row + _GAP, 0)
-        new[1:] = np.maximum(new[1:], row[:-1] + np.where(passage == word, _MATCH, _OTHER))
-        row = np.maximum.accumulate(new + steps) - steps
-        at = int(row.argmax())
-        if row[at] > best:
-            best, end = int(row[at]), at
-    return best / (_MATCH * len(item)), end
+        new[:, 1:] = np.maximum(new[:, 1:], row[:, :-1] + np.where(passage == word[:, None], _MATCH, _OTHER))
+        row = np.maximum.accumulate(new + steps, axis=1) - steps
+        top = row.max(axis=1)
+        end = np.where(top > best, row.argmax(axis=1), end)
+        best = np.maximum(best, top)
+    return best / (_MATCH * items.shape[1]), end
 
 
 class Benchmark:
@@ -60,15 +69,20 @@ class Benchmark:
         split = [(i, w) for i, t in items if len(w := words(t)) >= SEED]
         self.number = {w: k for k, w in enumerate(sorted({w for _, ws in split for w in ws}), 1)}
         self.ids = [i for i, _ in split]
-        self.items = [np.array([self.number[w] for w in ws]) for _, ws in split]
-        codes = [self.codes(x)[0] for x in self.items]
+        items = [np.array([self.number[w] for w in ws]) for _, ws in split]
+        # The words of item i are those from start[i] on, length[i] in number.
+        self.words = np.concatenate([*items, np.empty(0, np.int64)])
+        self.length = np.array([len(x) for x in items], np.int64)
+        self.start = np.cumsum(self.length) - self.length
+        codes = [self.codes(x)[0] for x in items]
         self.seeds, where = np.unique(np.concatenate([*codes, np.empty(0, np.int64)]), return_inverse=True)
-        # The places of seed s are those from first[s] to first[s + 1].
+        # The places of seed s are those from first[s] on, count[s] in number.
         order = np.argsort(where, kind="stable")
-        self.first = np.searchsorted(where[order], np.arange(len(self.seeds) + 1)).tolist()
-        lengths = [len(c) for c in codes]
-        self.item = np.repeat(np.arange(len(codes)), lengths)[order].tolist()
-        self.place = np.concatenate([*map(np.arange, lengths), np.empty(0, np.int64)]).astype(np.int64)[order].tolist()
+        self.count = np.bincount(where, minlength=len(self.seeds))
+        self.first = np.cumsum(self.count) - self.count
+        size = self.length - SEED + 1
+        self.item = np.repeat(np.arange(len(codes)), size)[order]
+        self.place = spread(np.zeros_like(size), size)[order]
 
     def codes(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of the runs of known words and where they start."""
@@ -88,30 +102,56 @@ class Benchmark:
         found = self.seeds[seed] == codes
         return numbers, seed[found], at[found]
 
+    def meetings(self, numbers: np.ndarray, seeds: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items that share a seed and enough words with a text, and the stretch of the text,
+        counted in half lengths of the item, at which each begins if the seed is part of a copy."""
+        known = np.unique(seeds)
+        items = np.unique(self.item[spread(self.first[known], self.count[known])])
+        present = np.zeros(len(self.number) + 1, bool)
+        present[numbers] = True
+        length = self.length[items]
+        shared = np.add.reduceat(present[self.words[spread(self.start[items], length)]], np.cumsum(length) - length, dtype=np.int64)
+        wanted = np.zeros(len(self.length), bool)
+        wanted[items[shared >= SCORE * length]] = True
+        if not wanted.any():
+            return items[:0], items[:0]
+        stretches = len(numbers) + 4
+        found = [items[:0]]
+        lots = np.cumsum(self.count[seeds]) // LOT
+        for lot in np.split(np.arange(len(seeds)), np.flatnonzero(np.diff(lots)) + 1):
+            count = self.count[seeds[lot]]
+            places = spread(self.first[seeds[lot]], count)
+            begin = np.repeat(at[lot], count) - self.place[places]
+            item = self.item[places]
+            item, begin = item[wanted[item]], begin[wanted[item]]
+            found.append(np.unique(item * stretches + begin // self.step(item) + 3))
+        item, stretch = np.divmod(np.unique(np.concatenate(found)), stretches)
+        return item, stretch - 3
+
+    def step(self, item: np.ndarray) -> np.ndarray:
+        return np.maximum(4, self.length[item] // 2)
+
     def search(self, text: str | None) -> dict[int | None, tuple[float, int]]:
         """For each item found in a text: its score and the word at which the copy ends."""
         numbers, seeds, at = self.read(text)
-        near: dict[int, dict[int, None]] = {}
-        for seed, position in zip(seeds.tolist(), at.tolist(), strict=True):
-            for k in range(self.first[seed], self.first[seed + 1]):
-                item = self.item[k]
-                near.setdefault(item, {})[(position - self.place[k]) // max(4, len(self.items[item]) // 2)] = None
-        present = np.zeros(len(self.number) + 1, bool)
-        present[numbers] = True
         found: dict[int | None, tuple[float, int]] = {}
-        for item, blocks in near.items():
-            own = self.items[item]
-            if np.count_nonzero(present[own]) < SCORE * len(own):  # too few of its words to reach the score
-                continue
-            step = max(4, len(own) // 2)
-            for block in blocks:
-                first = max(0, (block - 1) * step)
-                passage = numbers[first : (block + 2) * step + len(own)]
-                if np.isin(own, passage).mean() < SCORE:
-                    continue
-                score, end = alignment(own, passage)
-                if score >= SCORE and score > found.get(self.ids[item], (0.0, 0))[0]:
-                    found[self.ids[item]] = (score, first + end)
+        items, stretches = self.meetings(numbers, seeds, at) if len(seeds) else (seeds, seeds)
+        if not len(items):
+            return found
+        order = np.lexsort((stretches, self.length[items]))
+        items, stretches = items[order], stretches[order]
+        new = (np.diff(self.length[items]) != 0) | (np.diff(stretches) != 0)
+        for group in np.split(np.arange(len(items)), np.flatnonzero(new) + 1):
+            length, step, stretch = int(self.length[items[group[0]]]), int(self.step(items[group[0]])), int(stretches[group[0]])
+            first = max(0, (stretch - 1) * step)
+            passage = numbers[first : (stretch + 2) * step + length]
+            few = max(1, LOT // (len(passage) + length))
+            for part in np.split(items[group], range(few, len(group), few)):
+                own = self.words[self.start[part][:, None] + np.arange(length)]
+                near = np.isin(own, passage).mean(axis=1) >= SCORE
+                for item, score, end in zip(part[near].tolist(), *(x.tolist() for x in alignments(own[near], passage)), strict=True):
+                    if score >= SCORE and score > found.get(self.ids[item], (0.0, 0))[0]:
+                        found[self.ids[item]] = (score, first + end)
         return found
 
 
@@ -148,19 +188,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return search
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = [rows.mapInArrow(searcher(b), "doc_id long, item_id long, score double, last_word long") for b in benchmark_blocks(benchmark)]
-    return reduce(DataFrame.union, found)
+    found = None
+    for block in benchmark_blocks(benchmark):
+        part = rows.mapInArrow(searcher(block), "doc_id long, item_id long, score double, last_word long")
+        found = part if found is None else cut_lineage(found, "leaks").union(part)
+    return found
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` (any columns, among them text) without those that hold an item of ``benchmark``."""
-    for block in benchmark_blocks(benchmark):
+    for k, block in enumerate(benchmark_blocks(benchmark)):
 
         def clean(batches: Iterator[pa.RecordBatch], block: Benchmark = block) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield batch.filter(pa.array([not block.search(t.as_py()) for t in batch["text"]], pa.bool_()))
 
-        docs = docs.mapInArrow(clean, docs.schema)
+        docs = (cut_lineage(docs, "clean") if k else docs).mapInArrow(clean, docs.schema)
     return docs
 
 

@@ -148,7 +148,8 @@ def held_out(id_column: str = "doc_id") -> Column:
 def fit_line_field(docs: DataFrame, labels: DataFrame) -> LineField:
     """A field fitted to ``docs`` (doc_id, text) by ``labels`` (doc_id, quality 0 or 1).
 
-    At most ``TRAINING_DOCUMENTS`` labelled documents that are not held out are used.
+    At most ``TRAINING_DOCUMENTS`` labelled documents that are not held out are used, and no
+    more rows than that where ids repeat.
     Labels other than 0 and 1, null ones included, are passed over.
     """
     picked = (
@@ -165,7 +166,8 @@ def fit_line_field(docs: DataFrame, labels: DataFrame) -> LineField:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["quality"], pa.array(found, pa.binary())], names=["doc_id", "quality", "lines"])
 
     sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(F.col("doc_id").cast("string"), "quality", "text")
-    rows = sample.mapInArrow(lines, "doc_id string, quality int, lines binary").collect()
+    found = sample.mapInArrow(lines, "doc_id string, quality int, lines binary")
+    rows = found.orderBy(F.xxhash64(*found.columns), *found.columns).limit(TRAINING_DOCUMENTS).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["quality"], bytes(r["lines"])))
     return fit([(np.frombuffer(r["lines"], np.float32).reshape(-1, 3 * _FEATURES + 1).astype(float), r["quality"]) for r in rows])
 

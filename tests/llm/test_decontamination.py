@@ -1,6 +1,7 @@
 """Benchmark items planted in made-up documents, whole and edited."""
 
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ def test_alignment_matches_full_table():
 
     r = np.random.RandomState(1)
     for _ in range(50):
-        a, b = r.randint(1, 5, r.randint(3, 20)), r.randint(0, 5, r.randint(3, 30))
-        assert d.alignment(a, b)[0] == table(a, b)
+        a, b = r.randint(1, 5, (4, r.randint(3, 20))), r.randint(0, 5, r.randint(3, 30))
+        assert d.alignments(a, b)[0].tolist() == [table(x, b) for x in a]
 
 
 def test_finds_copies_and_leaves_the_rest(spark, monkeypatch):
@@ -65,6 +66,52 @@ def test_edited_copies_more_common_than_the_original(spark):
         assert d.without_leaks(docs, items).count() == 0
 
 
+def test_search_matches_plain_comparison(monkeypatch):
+    """Items made up to share openings and words, in texts that hold pieces of them."""
+    r = random.Random(5)
+    word = [f"v{i}" for i in range(60)]
+    opening = r.choices(word, k=9)
+    items = [(i, " ".join(opening[: r.randrange(10)] + r.choices(word, k=r.randrange(3, 25)))) for i in range(150)]
+
+    def plain(bench, text):
+        numbers, seeds, at = bench.read(text)
+        found = {}
+        for i, (item, words) in enumerate(items):
+            own = np.array([bench.number[w] for w in words.encode().split()])
+            step = max(4, len(own) // 2)
+            places = {int(s): [] for s in seeds}
+            for code, place in zip(*bench.codes(own), strict=True):
+                places.setdefault(int(np.searchsorted(bench.seeds, code)), []).append(place)
+            for s in {(a - p) // step for k, a in zip(seeds, at, strict=True) for p in places[int(k)]}:
+                first = max(0, (s - 1) * step)
+                score = d.alignments(own[None], numbers[first : (s + 2) * step + len(own)])[0][0]
+                if score >= d.SCORE:
+                    found[item] = max(score, found.get(item, 0))
+        return found
+
+    bench = d.Benchmark(items)
+    for lot in (d.LOT, 50):
+        monkeypatch.setattr(d, "LOT", lot)
+        hits = 0
+        for _ in range(8):
+            text = " ".join(edited(r.choice(items)[1], 5) + " " + " ".join(r.choices(word, k=6)) for _ in range(5))
+            expected = plain(bench, text)
+            assert {i: score for i, (score, _) in bench.search(text).items()} == expected
+            hits += len(expected)
+        assert hits > 30
+
+
+def test_many_items_with_one_opening():
+    """Thousands of made-up items that begin alike cost far less than one step each."""
+    opening = " ".join(f"o{i}" for i in range(15))
+    items = [(i, f"{opening} " + " ".join(f"x{i}y{k}" for k in range(25))) for i in range(16_000)]
+    bench = d.Benchmark(items)
+    text = " ".join([*(f"f{i}" for i in range(400)), items[77][1], *(f"g{i}" for i in range(400))])
+    start = time.process_time()
+    assert bench.search(text) == {77: (1.0, 440)}
+    assert time.process_time() - start < 0.5
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     items = docs.withColumnRenamed("doc_id", "item_id")

@@ -42,3 +42,12 @@ def test_odd_tables(spark):
     rows = line_quality.score_documents(docs, field).collect()
     assert len(rows) == 3 and all(0 <= r.score <= 1 for r in rows)
     assert line_quality.score_documents(docs.limit(0), line_quality.fit_line_field(docs, labels.limit(0))).count() == 0
+
+
+def test_repeated_ids_do_not_swell_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(line_quality, "TRAINING_DOCUMENTS", 6)
+    monkeypatch.setattr(line_quality, "fit", lambda documents: documents)
+    rows = [(1, f"text {i}") for i in range(200)] + [(i, "other text") for i in range(2, 30)]  # made up for the test
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    labels = spark.createDataFrame([(1, 1), (3, 0)], "doc_id long, quality int")
+    assert len(line_quality.fit_line_field(docs, labels)) == 6
