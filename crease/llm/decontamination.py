@@ -149,6 +149,8 @@ class Benchmark:
             for part in np.split(items[group], range(few, len(group), few)):
                 own = self.words[self.start[part][:, None] + np.arange(length)]
                 near = np.isin(own, passage).mean(axis=1) >= SCORE
+                if not near.any():
+                    continue
                 for item, score, end in zip(part[near].tolist(), *(x.tolist() for x in alignments(own[near], passage)), strict=True):
                     if score >= SCORE and score > found.get(self.ids[item], (0.0, 0))[0]:
                         found[self.ids[item]] = (score, first + end)
