@@ -1,5 +1,7 @@
 """Ball-feed jobs on a handful of hand-built rows with known answers."""
 
+from crease.plans import innings
+from crease.plans.common import Tables
 from crease.plans.feed import phase_scoring_by_venue
 
 
@@ -71,3 +73,11 @@ def test_partnerships_pair_batters_either_way_round(spark, small_dir, tmp_path):
         (1, 1, "B. Two", "C. Three", 6, 1),
         (1, 2, "A. One", "B. Two", 3, 1),
     ]
+
+
+def test_balls_are_dealt_out_before_they_are_grouped(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(innings, "GROUPED_ROWS", 500)
+    balls = Tables(spark, small_dir).deliveries
+    found = innings.deliveries_dedup(spark, small_dir)
+    assert found.rdd.getNumPartitions() == balls.count() // 500 + 1  # more balls, more parts
+    assert found.count() == balls.drop("ingested_at").distinct().count()
