@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from crease.plans.common import DELIVERY_COLUMNS, FIXTURE_COLUMNS, Tables
-from crease.sources.csv import csv_read_back, csv_scan, csv_sink
+from crease.sources.csv import csv_read_back, csv_scan, csv_sink, has_line_breaks
+from crease.sources.csv_folder import read_csv_text, with_types
 from crease.sources.tables import run_dir
 
 _T = {"long": T.LongType(), "int": T.IntegerType(), "string": T.StringType(), "timestamp": T.TimestampType()}
@@ -40,8 +41,14 @@ FIXTURES_SCHEMA = T.StructType(
 
 def read_deliveries_csv(spark: SparkSession, path: str) -> DataFrame:
     """Load a ball-by-ball CSV export (headed, timestamps as ISO text) with the declared
-    deliveries schema; empty fields and the usual missing-value tokens read as null."""
-    return csv_scan(spark, path, DELIVERIES_SCHEMA)
+    deliveries schema; empty fields and the usual missing-value tokens read as null.  Large files
+    are split over tasks, also where quoted text holds line breaks."""
+    if not has_line_breaks(spark, path):
+        return csv_scan(spark, path, DELIVERIES_SCHEMA, multi_line=False)
+    text, files = read_csv_text(spark, path, columns=DELIVERY_COLUMNS)
+    if missing := [c for c in DELIVERY_COLUMNS if files.get(c, 0) < max(files.values())]:
+        raise ValueError(f"CSV input {path} lacks the columns {missing}; it has {list(files)}")
+    return with_types(text, {f.name: f.dataType.simpleString() for f in DELIVERIES_SCHEMA}).select(*DELIVERY_COLUMNS)
 
 
 def export_fixtures_csv(fixtures: DataFrame, path: str) -> DataFrame:
