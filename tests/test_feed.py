@@ -1,8 +1,9 @@
 """Ball-feed jobs on a handful of hand-built rows with known answers."""
 
+import pytest
 from crease.plans import innings
 from crease.plans.common import Tables
-from crease.plans.feed import phase_scoring_by_venue
+from crease.plans.feed import partnership_runs, phase_scoring_by_venue
 
 
 def _write(spark, folder, name, like_dir, rows):
@@ -81,3 +82,12 @@ def test_balls_are_dealt_out_before_they_are_grouped(spark, small_dir, monkeypat
     found = innings.deliveries_dedup(spark, small_dir)
     assert found.rdd.getNumPartitions() == balls.count() // 500 + 1  # more balls, more parts
     assert found.count() == balls.drop("ingested_at").distinct().count()
+
+
+@pytest.mark.parametrize("job", [innings.innings_scores_deduped])
+def test_jobs_that_count_balls_once_deal_them_out_first(spark, small_dir, monkeypatch, capsys, job):
+    monkeypatch.setattr(innings, "GROUPED_ROWS", 500)
+    parts = Tables(spark, small_dir).deliveries.count() // 500 + 1
+    job(spark, small_dir).explain()
+    dealt = [line for line in capsys.readouterr().out.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert any(f", {parts})" in line for line in dealt)
