@@ -84,7 +84,7 @@ def test_balls_are_dealt_out_before_they_are_grouped(spark, small_dir, monkeypat
     assert found.count() == balls.drop("ingested_at").distinct().count()
 
 
-@pytest.mark.parametrize("job", [innings.innings_scores_deduped, partnership_runs])
+@pytest.mark.parametrize("job", [innings.innings_scores_deduped, partnership_runs, phase_scoring_by_venue])
 def test_jobs_that_count_balls_once_deal_them_out_first(spark, small_dir, monkeypatch, capsys, job):
     monkeypatch.setattr(innings, "GROUPED_ROWS", 500)
     parts = Tables(spark, small_dir).deliveries.count() // 500 + 1
