@@ -1,8 +1,9 @@
 """Structured Streaming jobs over the arriving feeds.
 
 Every job reads a folder of Parquet files as a stream, keeps running results in Spark's
-checkpointed state store (stateful aggregation) and merges each micro-batch into a
-keyed Parquet table (:mod:`crease.streaming.keyed_table`).  Stopping a query and
+checkpointed state store (stateful aggregation; the ball-by-ball deduplication asks its own
+table instead) and merges each micro-batch into a keyed Parquet table
+(:mod:`crease.streaming.keyed_table`).  Stopping a query and
 starting it again with the same checkpoint folder resumes from the recorded offsets and
 state, so no row is lost or counted twice, and the final table equals the batch result
 however the input was split into files and batches.
@@ -14,7 +15,9 @@ over a table folder and return the resulting table.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crease.functions.weather import OK_STATUS, hourly_metrics
 from crease.plans.common import DELIVERY_COLUMNS
+from crease.plans.innings import dedup_resent_balls
 from crease.sources.tables import read_table, run_dir, table_path
-from crease.streaming.keyed_table import merge_batch, read_current
+from crease.streaming.keyed_table import merge_batch, put_rows, read_current
 
 
 def stream_source(spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = None) -> DataFrame:
@@ -41,9 +45,11 @@ def stream_source(spark: SparkSession, data_dir: str, name: str, *, files_per_ba
 
 
 def _start(updates: DataFrame, table: str, keys: Sequence[str], checkpoint: str, *, available_now: bool) -> StreamingQuery:
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        merge_batch(table, keys)
-    )
+    return _start_with(merge_batch(table, keys), updates, checkpoint, available_now=available_now)
+
+
+def _start_with(put: Callable[[DataFrame, int], None], updates: DataFrame, checkpoint: str, *, available_now: bool) -> StreamingQuery:
+    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(put)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -70,8 +76,27 @@ BALL_KEY = [c for c in DELIVERY_COLUMNS if c != "ingested_at"]
 
 def first_arrivals(balls: DataFrame) -> DataFrame:
     """One row per ball (all columns but ``ingested_at`` equal, null equal to null) with
-    its earliest arrival, however late a resend comes."""
-    return balls.groupBy(*BALL_KEY).agg(F.min("ingested_at").alias("ingested_at"))
+    its earliest arrival."""
+    return dedup_resent_balls(balls.select(*DELIVERY_COLUMNS))
+
+
+def append_new_balls(table: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that appends the balls which the table does not have yet, or
+    has with a later arrival.  The table itself tells which those are, so no state has to hold
+    every ball, however late a resend comes.  Only matches in the batch's range are read."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        found = first_arrivals(batch)
+        stored = read_current(batch.sparkSession, table, before=batch_id)
+        if stored is not None:
+            least, most = batch.agg(F.min("match_id"), F.max("match_id")).first()
+            stored = stored.where(F.col("match_id").isNull() | F.col("match_id").between(least, most)).alias("stored")
+            same = [F.col(f"found.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in BALL_KEY]
+            earlier = F.coalesce(F.col("found.ingested_at") < F.col("stored.ingested_at"), F.lit(False))
+            found = found.alias("found").join(stored, reduce(and_, same) & ~earlier, "left_anti")
+        put_rows(table, BALL_KEY, found, batch_id)
+
+    return append
 
 
 def latest_sheets(sheets: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -123,7 +148,7 @@ def run_innings_scores(source: DataFrame, table: str, checkpoint: str, *, availa
 
 
 def run_deliveries_dedup(source: DataFrame, table: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-    return _start(first_arrivals(source), table, BALL_KEY, checkpoint, available_now=available_now)
+    return _start_with(append_new_balls(table), source, checkpoint, available_now=available_now)
 
 
 UPSERT_COLUMNS = ["id", "updated_at", "season", "date", "venue", "winner", "win_by_runs", "win_by_wickets", "result"]

@@ -31,13 +31,20 @@ def _done(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None before the first batch."""
+def read_current(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The table at ``path``, or None before the first batch; with ``before``, as it was before
+    that batch."""
     done = _done(spark, path)
-    if done is None:
+    if done is not None and before is not None:
+        done = done.where(F.col(VERSION) < before)
+    first = done and done.limit(2).collect()
+    if not first:
         return None
-    rows = spark.read.parquet(f"{path}/rows").join(done.select(VERSION), VERSION, "left_semi")
-    return keep_latest(rows, done.first()["keys"], [VERSION]).drop(VERSION)
+    rows = spark.read.parquet(f"{path}/rows")
+    if len(first) == 1:  # a batch has one row for each key
+        return rows.where(F.col(VERSION) == first[0][VERSION]).drop(VERSION)
+    rows = rows.join(done.select(VERSION), VERSION, "left_semi")
+    return keep_latest(rows, first[0]["keys"], [VERSION]).drop(VERSION)
 
 
 def put_rows(path: str, keys: Sequence[str], rows: DataFrame, version: int | None = None) -> None:

@@ -84,3 +84,11 @@ def test_dedup_keeps_the_first_arrival_of_a_late_resend(spark, small_dir, tmp_pa
     got = feed.dedup_table(spark, table, balls.select(*feed.DELIVERY_COLUMNS).schema)
     assert _sorted(got) == _sorted(feed.first_arrivals(balls.unionByName(resend)).select(*feed.DELIVERY_COLUMNS))
     assert got.count() == balls.select(*feed.BALL_KEY).distinct().count()
+    # Later resends are not appended again; an earlier arrival is.
+    assert spark.read.parquet(f"{table}/rows").count() == got.count()
+    one = balls.limit(1).withColumn("ingested_at", F.lit(dt.datetime(2001, 2, 3)))
+    one.write.mode("append").parquet(str(src))
+    feed.run_deliveries_dedup(spark.readStream.schema(balls.schema).parquet(str(src)), table, checkpoint).awaitTermination()
+    again = feed.dedup_table(spark, table, got.schema)
+    assert again.count() == got.count() and again.where("year(ingested_at) = 2001").count() == 1
+    assert spark.read.parquet(f"{table}/rows").count() == got.count() + 1
