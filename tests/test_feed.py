@@ -91,3 +91,15 @@ def test_jobs_that_count_balls_once_deal_them_out_first(spark, small_dir, monkey
     job(spark, small_dir).explain()
     dealt = [line for line in capsys.readouterr().out.splitlines() if "REPARTITION_BY_NUM" in line]
     assert any(f", {parts})" in line for line in dealt)
+
+
+def test_balls_are_told_apart_by_columns_that_are_not_kept(spark):
+    rows = [
+        (1, 4, "A", None, 1), (1, 4, "A", None, 2),  # the second was resent
+        (1, 4, "A", "", 1), (1, 4, None, "A", 1),    # these only look alike
+        (1, 4, "B", None, 1), (1, None, "B", None, 1), (1, None, "B", None, 5),
+    ]
+    balls = spark.createDataFrame(rows, "match_id long, total_runs long, bowler string, fielder string, ingested_at int")
+    found = innings.balls_sent_once(balls, ["match_id", "total_runs"])
+    assert sorted(found.collect(), key=str) == sorted([(1, 4)] * 4 + [(1, None)], key=str)
+    assert found.columns == ["match_id", "total_runs"]
