@@ -16,7 +16,7 @@ from crease.functions.dates import parse_mixed_dates, utc_date
 from crease.operators.profiling import write_side_table
 from crease.operators.relational import all_not_null, broadcast_if_small
 from crease.plans.common import DELIVERY_COLUMNS, Tables, first_stored_fixtures, season_lookup, with_canonical_venue
-from crease.plans.innings import dedup_resent_balls
+from crease.plans.innings import balls_sent_once, dedup_resent_balls
 from crease.sources.tables import POSITION_COLUMNS
 from crease.sources.tables import run_dir
 
@@ -246,7 +246,8 @@ def partnership_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     feed with resent balls counted once.  Balls with a null match, innings or batter are
     left out; null runs count as 0.  Grouped by match, innings and pair, so a long
     match spreads over many groups."""
-    balls = dedup_resent_balls(Tables(spark, data_dir).deliveries.select(*DELIVERY_COLUMNS))
+    used = ["match_id", "inning", "batsman", "non_striker", "total_runs"]
+    balls = balls_sent_once(Tables(spark, data_dir).deliveries.select(*DELIVERY_COLUMNS), used)
     pair = [F.least("batsman", "non_striker").alias("batter_a"), F.greatest("batsman", "non_striker").alias("batter_b")]
     keyed = balls.where(all_not_null(["match_id", "inning", "batsman", "non_striker"])).select(
         "match_id", "inning", *pair, _zero("total_runs").alias("runs")
