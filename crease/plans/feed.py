@@ -16,7 +16,7 @@ from crease.functions.dates import parse_mixed_dates, utc_date
 from crease.operators.profiling import write_side_table
 from crease.operators.relational import all_not_null, broadcast_if_small
 from crease.plans.common import DELIVERY_COLUMNS, Tables, first_stored_fixtures, season_lookup, with_canonical_venue
-from crease.plans.innings import balls_sent_once, dedup_resent_balls
+from crease.plans.innings import balls_sent_once
 from crease.sources.tables import POSITION_COLUMNS
 from crease.sources.tables import run_dir
 
@@ -212,7 +212,8 @@ def phase_scoring_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
     match and phase before meeting the sheets.
     """
     t = Tables(spark, data_dir)
-    balls = dedup_resent_balls(t.deliveries.select(*DELIVERY_COLUMNS))
+    used = ["match_id", "inning", "over", "is_super_over", "wide_runs", "noball_runs", "total_runs", "player_dismissed"]
+    balls = balls_sent_once(t.deliveries.select(*DELIVERY_COLUMNS), used)
     regulation = F.col("inning").isin(1, 2) & ~F.coalesce(F.col("is_super_over"), F.lit(0)).eqNullSafe(F.lit(1))
     legal = (_zero("wide_runs") == 0) & (_zero("noball_runs") == 0)
     per_match = (
